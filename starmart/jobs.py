@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans.warehouse import Warehouse
+from starmart.operators import checks as C
+from starmart.plans.suite import ORDER_STATUSES, run_checks
+from starmart.plans.warehouse import MART_MODELS, STAGING_MODELS, Warehouse
 from starmart.sources.publish import publish_table
 
 ANALYTICS_DB = "analytics"
@@ -107,3 +109,50 @@ def fact_payments(spark: SparkSession, folder: str) -> DataFrame:
 def date_spine(spark: SparkSession, folder: str) -> DataFrame:
     """Dense calendar from the first to the last order date."""
     return _wh(spark, folder).date_spine
+
+
+# Data-quality checks.
+def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    """Order items whose freight value is missing."""
+    return C.not_null(_wh(spark, folder).stg_order_items, "freight_value")
+
+
+def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    """review_id values that occur on more than one raw review row."""
+    return C.unique(_wh(spark, folder).raw("order_reviews"), "review_id")
+
+
+def check_unique_combination(spark: SparkSession, folder: str) -> DataFrame:
+    """(order_id, order_item_id) pairs that occur more than once."""
+    return C.unique_combination(_wh(spark, folder).stg_order_items, ["order_id", "order_item_id"])
+
+
+def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Order statuses outside the known list."""
+    return C.accepted_values(_wh(spark, folder).stg_orders, "order_status", ORDER_STATUSES)
+
+
+def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
+    """Order items whose order is missing."""
+    wh = _wh(spark, folder)
+    return C.relationships(wh.stg_order_items, "order_id", wh.stg_orders, "order_id")
+
+
+def check_expression(spark: SparkSession, folder: str) -> DataFrame:
+    """Products whose length is not positive."""
+    return C.expression_is_true(_wh(spark, folder).stg_products, "length_cm > 0")
+
+
+def check_approved_after_purchased(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders approved before they were purchased."""
+    return C.approved_after_purchased(_wh(spark, folder).stg_orders)
+
+
+def suite_models(wh: Warehouse) -> dict[str, DataFrame]:
+    """The staging models and marts the check suite reads."""
+    return {name: wh.model(name) for name in STAGING_MODELS + MART_MODELS}
+
+
+def check_suite(spark: SparkSession, folder: str) -> DataFrame:
+    """The 74-check report over the models built from the raw exports."""
+    return run_checks(spark, suite_models(_wh(spark, folder)))

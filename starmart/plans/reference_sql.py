@@ -42,7 +42,11 @@ def _refers_to(text: str, model: str) -> bool:
 
 def reference_sql(name: str) -> str:
     """A self-contained statement for ``name`` over the raw tables."""
-    body = sql_text(name)
+    return with_models(sql_text(name), name)
+
+
+def with_models(body: str, name: str | None = None) -> str:
+    """Prefix ``body`` with WITH clauses for the shared models it uses."""
     needed: set[str] = set()
     frontier = [body]
     while frontier:
