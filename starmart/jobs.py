@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators import checks as C
+from starmart.plans import reports
 from starmart.plans.suite import ORDER_STATUSES, run_checks
 from starmart.plans.warehouse import MART_MODELS, STAGING_MODELS, Warehouse
 from starmart.sources.publish import publish_table
@@ -156,3 +157,122 @@ def suite_models(wh: Warehouse) -> dict[str, DataFrame]:
 def check_suite(spark: SparkSession, folder: str) -> DataFrame:
     """The 74-check report over the models built from the raw exports."""
     return run_checks(spark, suite_models(_wh(spark, folder)))
+
+# Reports.
+
+def monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly orders, items, merchandise value, freight and total."""
+    return reports.monthly_sales(_wh(spark, folder))
+
+def category_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Items, orders and money per English product category."""
+    return reports.category_sales(_wh(spark, folder))
+
+def seller_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-seller sales summary with state and first and last sale date."""
+    return reports.seller_sales(_wh(spark, folder))
+
+def top_sellers_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Top ten sellers by merchandise revenue within each seller state."""
+    return reports.top_sellers_by_state(_wh(spark, folder))
+
+def customer_state_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, buyers and money per customer state."""
+    return reports.customer_state_sales(_wh(spark, folder))
+
+def category_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of categories bought together, by number of orders."""
+    return reports.category_pairs(_wh(spark, folder))
+
+def sales_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals rolled up from month to quarter to year to all."""
+    return reports.sales_rollup(_wh(spark, folder))
+
+def daily_revenue_running(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily totals with running and trailing seven-day totals."""
+    return reports.daily_revenue_running(_wh(spark, folder))
+
+def top_products_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Top ten products by units sold within each category."""
+    return reports.top_products_by_category(_wh(spark, folder))
+
+def seller_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Seller revenue per month against the previous month."""
+    return reports.seller_monthly_revenue(_wh(spark, folder))
+
+def repeat_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Persons with two or more orders."""
+    return reports.repeat_customers(_wh(spark, folder))
+
+def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly retention cohorts of persons."""
+    return reports.customer_cohorts(_wh(spark, folder))
+
+def customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
+    """Recency, frequency and monetary quintile scores per person."""
+    return reports.customer_rfm(_wh(spark, folder))
+
+def city_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales per customer city with spelling variants merged."""
+    return reports.city_sales(_wh(spark, folder))
+
+def delivery_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly delivered orders, late share and delivery time."""
+    return reports.delivery_performance(_wh(spark, folder))
+
+def order_status_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Per status: orders reaching approval, carrier, delivery, with items."""
+    return reports.order_status_funnel(_wh(spark, folder))
+
+def seller_shipping_sla(spark: SparkSession, folder: str) -> DataFrame:
+    """Per seller: items handed to the carrier after their shipping limit."""
+    return reports.seller_shipping_sla(_wh(spark, folder))
+
+def order_approval_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """Approval delay per purchase month and main payment type."""
+    return reports.order_approval_delays(_wh(spark, folder))
+
+def review_response_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews per month with median and maximum hours to answer."""
+    return reports.review_response_times(_wh(spark, folder))
+
+def review_scores_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Average review score per English category."""
+    return reports.review_scores_by_category(_wh(spark, folder))
+
+def seller_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Seller sales, review scores and late-delivery share."""
+    return reports.seller_scorecard(_wh(spark, folder))
+
+def payment_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments per method: count, orders, value, installments."""
+    return reports.payment_mix(_wh(spark, folder))
+
+def order_payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose payments and item totals disagree."""
+    return reports.order_payment_reconciliation(_wh(spark, folder))
+
+def freight_by_route(spark: SparkSession, folder: str) -> DataFrame:
+    """Freight per seller-state to customer-state route."""
+    return reports.freight_by_route(_wh(spark, folder))
+
+def seller_customer_distance(spark: SparkSession, folder: str) -> DataFrame:
+    """Seller-to-customer distance for every item sold."""
+    return reports.seller_customer_distance(_wh(spark, folder))
+
+def approx_monthly_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct buyers per purchase month."""
+    return reports.approx_monthly_buyers(_wh(spark, folder))
+
+def approx_delivery_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate delivery-day percentiles per customer state."""
+    return reports.approx_delivery_quantiles(_wh(spark, folder))
+
+def approx_heavy_sellers(spark: SparkSession, folder: str) -> DataFrame:
+    """Sellers holding at least 1% of all item rows."""
+    return reports.heavy_sellers(_wh(spark, folder))
+
+
+def order_delivery_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivered order: delivery days, days against the estimate, lateness."""
+    return reports.order_delivery_times(_wh(spark, folder).stg_orders)

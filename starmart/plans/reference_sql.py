@@ -47,6 +47,7 @@ def reference_sql(name: str) -> str:
 
 def with_models(body: str, name: str | None = None) -> str:
     """Prefix ``body`` with WITH clauses for the shared models it uses."""
+    body = body.strip().rstrip(";")
     needed: set[str] = set()
     frontier = [body]
     while frontier:
@@ -58,4 +59,7 @@ def with_models(body: str, name: str | None = None) -> str:
     ctes = [f"{m} AS (\n{sql_text(m)}\n)" for m in SHARED_MODELS if m in needed]
     if not ctes:
         return body
-    return "WITH " + ",\n".join(ctes) + "\n" + body
+    head = "WITH " + ",\n".join(ctes)
+    if re.match(r"(?i)with\s", body):
+        return head + ",\n" + body[4:].lstrip()
+    return head + "\n" + body
