@@ -10,10 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators import checks as C
+from starmart.plans import refresh as refresh_plan
 from starmart.plans import reports
 from starmart.plans.suite import ORDER_STATUSES, run_checks
 from starmart.plans.warehouse import MART_MODELS, STAGING_MODELS, Warehouse
+from starmart.sources.ingest import load_table
 from starmart.sources.publish import publish_table
+from starmart.sources.schemas import RAW_TABLES
 
 ANALYTICS_DB = "analytics"
 STAGING_DB = "staging"
@@ -276,3 +279,23 @@ def approx_heavy_sellers(spark: SparkSession, folder: str) -> DataFrame:
 def order_delivery_times(spark: SparkSession, folder: str) -> DataFrame:
     """Per delivered order: delivery days, days against the estimate, lateness."""
     return reports.order_delivery_times(_wh(spark, folder).stg_orders)
+
+
+# Publishing.
+def materialize_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild ``analytics.dim_sellers`` in full and read it back."""
+    table = publish_table(_wh(spark, folder).dim_sellers, "dim_sellers", ANALYTICS_DB)
+    return spark.table(table)
+
+
+def register_raw_tables(spark: SparkSession, folder: str, database: str = RAW_DB) -> None:
+    """Load the nine raw Parquet exports of ``folder`` into ``database``."""
+    raw = Warehouse.from_parquet(spark, folder)
+    for table in RAW_TABLES:
+        load_table(raw.raw(table), table, database)
+
+
+def build_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the raw tables, publish the staging views and the mart tables."""
+    register_raw_tables(spark, folder, RAW_DB)
+    return refresh_plan.build_models(spark, RAW_DB, STAGING_DB, ANALYTICS_DB)

@@ -37,8 +37,12 @@ def read_parquet_exports(spark: SparkSession, folder: str,
 class Warehouse:
     """Staging models and marts over one set of raw tables, built lazily."""
 
-    def __init__(self, raw: Mapping[str, DataFrame] | Callable[[str], DataFrame]):
+    def __init__(self, raw: Mapping[str, DataFrame] | Callable[[str], DataFrame],
+                 staged: Mapping[str, DataFrame] | None = None):
         self._raw = raw
+        # Published staging views, when marts must read those rather than raw tables.
+        for name, df in (staged or {}).items():
+            self.__dict__[name] = df
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str) -> Warehouse:
@@ -56,6 +60,12 @@ class Warehouse:
         """Models over raw tables registered in a catalog database."""
         return cls(lambda name: spark.table(f"{database}.{name}"))
 
+    @classmethod
+    def over_views(cls, spark: SparkSession, raw_db: str, staging_db: str) -> Warehouse:
+        """Marts over the published staging views of ``staging_db``."""
+        staged = {m: spark.table(f"`{staging_db}`.`{m}`") for m in staging.STAGING_SQL}
+        return cls(lambda name: spark.table(f"`{raw_db}`.`{name}`"), staged)
+
     def raw(self, name: str) -> DataFrame:
         if callable(self._raw):
             return self._raw(name)
