@@ -103,13 +103,15 @@ FACT_SALES_COLUMNS = [
 ]
 
 
-def fact_sales(stg_order_items: DataFrame, stg_orders: DataFrame) -> DataFrame:
+def fact_sales(stg_order_items: DataFrame, stg_orders: DataFrame,
+               carry: tuple[str, ...] = ()) -> DataFrame:
     """Sales fact at order-item grain.
 
     Items are inner-joined to their orders: items without an order and
     orders without items give nothing, and every status stays.  The join is a
     shuffle on order_id; adaptive execution splits an order whose items are
-    heavily skewed.
+    heavily skewed.  ``carry`` names extra item columns to keep at the end
+    (such as a load position used by incremental merges).
     """
     orders = stg_orders.select("order_id", "customer_id", "order_status", "purchased_at",
                                "delivered_to_customer_at", "estimated_delivery_at")
@@ -123,6 +125,7 @@ def fact_sales(stg_order_items: DataFrame, stg_orders: DataFrame) -> DataFrame:
         "order_item_id", "order_status", "purchased_at", "delivered_to_customer_at",
         "price", "freight_value",
         (F.col("price") + F.col("freight_value")).alias("total_amount"),
+        *carry,
     )
 
 

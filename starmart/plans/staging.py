@@ -105,9 +105,16 @@ def staging_view_sql(model: str, source_table: str) -> str:
     return STAGING_SQL[model].replace("{src}", source_table)
 
 
-def stage(model: str, raw: DataFrame) -> DataFrame:
-    """Apply staging model ``model`` to a raw DataFrame."""
-    return raw.sparkSession.sql(STAGING_SQL[model], src=raw)
+def stage(model: str, raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Apply staging model ``model`` to a raw DataFrame.
+
+    ``keep`` names extra raw columns (such as a load position) to pass
+    through unchanged, ahead of the model's own columns.
+    """
+    text = STAGING_SQL[model]
+    if keep:
+        text = text.replace("SELECT ", "SELECT " + ", ".join(f"`{c}`" for c in keep) + ", ", 1)
+    return raw.sparkSession.sql(text, src=raw)
 
 
 def _model(name: str) -> Callable[[DataFrame], DataFrame]:
