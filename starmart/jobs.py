@@ -299,3 +299,8 @@ def build_models(spark: SparkSession, folder: str) -> DataFrame:
     """Load the raw tables, publish the staging views and the mart tables."""
     register_raw_tables(spark, folder, RAW_DB)
     return refresh_plan.build_models(spark, RAW_DB, STAGING_DB, ANALYTICS_DB)
+
+
+def seller_buyer_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected trading communities of persons and sellers."""
+    return reports.seller_buyer_components(_wh(spark, folder))

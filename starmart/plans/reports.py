@@ -28,6 +28,7 @@ from starmart.functions.columns import (
     month_start,
     wall_clock,
 )
+from starmart.operators.components import connected_components, with_component_sizes
 from starmart.operators.ranking import exact_median, global_positions, quantile_score
 from starmart.plans.warehouse import Warehouse
 
@@ -532,3 +533,20 @@ def heavy_sellers(wh: Warehouse, share: float = 0.01) -> DataFrame:
     counts = (items.where(F.col("seller_id").isNotNull()).groupBy("seller_id")
               .agg(F.count(F.lit(1)).alias("n_items_est")))
     return counts.where(F.col("n_items_est") >= F.lit(share * total))
+
+
+# Graph reports.
+def seller_buyer_components(wh: Warehouse) -> DataFrame:
+    """Trading communities: persons and sellers linked by purchases.
+
+    Nodes are 'p:' + person and 's:' + seller; an edge joins a person and a
+    seller when the person bought from the seller.  Each node is labelled
+    with the smallest node of its connected component and the component's
+    size.
+    """
+    people = wh.dim_customers.select("customer_id", "customer_unique_id")
+    edges = (wh.fact_sales.select("customer_id", "seller_id").join(people, "customer_id")
+             .select(F.concat(F.lit("p:"), "customer_unique_id").alias("src"),
+                     F.concat(F.lit("s:"), "seller_id").alias("dst"))
+             .distinct())
+    return with_component_sizes(connected_components(edges))
