@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators import checks as C
+from starmart.plans import models
 from starmart.plans import refresh as refresh_plan
 from starmart.plans import reports
 from starmart.plans.suite import ORDER_STATUSES, run_checks
@@ -304,3 +305,14 @@ def build_models(spark: SparkSession, folder: str) -> DataFrame:
 def seller_buyer_components(spark: SparkSession, folder: str) -> DataFrame:
     """Connected trading communities of persons and sellers."""
     return reports.seller_buyer_components(_wh(spark, folder))
+
+
+# Predictive scores.
+def late_delivery_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each delivered order arrives after its estimate."""
+    return models.late_delivery_scores(_wh(spark, folder))
+
+
+def low_review_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each reviewed order gets a score of 1 or 2."""
+    return models.low_review_scores(_wh(spark, folder))
