@@ -20,7 +20,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import days_between, haversine_km, hours_between
@@ -28,7 +28,10 @@ from starmart.plans.reports import order_delivery_times
 from starmart.plans.warehouse import Warehouse
 from starmart.session import ensure_checkpoint_dir
 
-HOLDOUT = F.substring(F.col("order_id"), -1, 1).isin("e", "f")
+
+def in_holdout() -> Column:
+    """Orders held out from training: ids ending in 'e' or 'f'."""
+    return F.substring(F.col("order_id"), -1, 1).isin("e", "f")
 
 
 def _item_features(wh: Warehouse) -> DataFrame:
@@ -106,7 +109,7 @@ def _fit_and_score(examples: DataFrame, label: str, numeric: list[str], categori
                         maxDepth=max_depth, stepSize=0.1, subsamplingRate=0.8, seed=seed,
                         maxBins=64, checkpointInterval=10)
     labelled = filled.withColumn("__label", F.col(label).cast("double"))
-    train = labelled.where(~HOLDOUT & F.col("__label").isNotNull())
+    train = labelled.where(~in_holdout() & F.col("__label").isNotNull())
     model = Pipeline(stages=[*indexers, assembler, gbt]).fit(train)
     scored = model.transform(labelled)
     return scored.withColumn("p", vector_to_array("probability")[1])
@@ -118,7 +121,7 @@ def late_delivery_scores(wh: Warehouse) -> DataFrame:
     examples = outcome.join(_order_features(wh), "order_id", "left")
     scored = _fit_and_score(examples, "is_late", PURCHASE_FEATURES,
                             ["customer_state", "seller_state"])
-    return scored.select("order_id", F.col("p").alias("p_late"), HOLDOUT.alias("in_holdout"))
+    return scored.select("order_id", F.col("p").alias("p_late"), in_holdout().alias("in_holdout"))
 
 
 def low_review_scores(wh: Warehouse) -> DataFrame:
@@ -140,4 +143,4 @@ def low_review_scores(wh: Warehouse) -> DataFrame:
     scored = _fit_and_score(examples, "low", numeric,
                             ["customer_state", "seller_state", "order_status"])
     return scored.select("order_id", "review_score", F.col("p").alias("p_low"),
-                         HOLDOUT.alias("in_holdout"))
+                         in_holdout().alias("in_holdout"))
