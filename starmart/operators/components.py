@@ -47,7 +47,11 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _same(x: DataFrame, y: DataFrame) -> bool:
-    return x.exceptAll(y).isEmpty() and y.exceptAll(x).isEmpty()
+    """Whether two distinct edge sets are equal: one full outer join, one count."""
+    left = x.withColumn("__x", F.lit(True))
+    right = y.withColumn("__y", F.lit(True))
+    joined = left.join(right, ["a", "b"], "full_outer")
+    return joined.where(F.col("__x").isNull() | F.col("__y").isNull()).isEmpty()
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",

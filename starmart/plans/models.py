@@ -96,7 +96,8 @@ PURCHASE_FEATURES = ["lead_days", "month", "weekday", "hour", "day_number", "cus
 
 
 def _fit_and_score(examples: DataFrame, label: str, numeric: list[str], categorical: list[str],
-                   max_iter: int = 60, max_depth: int = 5, seed: int = 7) -> DataFrame:
+                   max_iter: int = 40, max_depth: int = 4, step_size: float = 0.15,
+                   seed: int = 7) -> DataFrame:
     """Train on non-holdout rows with a known label; add ``p`` to every row."""
     spark = examples.sparkSession
     ensure_checkpoint_dir(spark)
@@ -106,7 +107,7 @@ def _fit_and_score(examples: DataFrame, label: str, numeric: list[str], categori
     assembler = VectorAssembler(inputCols=numeric + [f"{c}_idx" for c in categorical],
                                 outputCol="features", handleInvalid="keep")
     gbt = GBTClassifier(labelCol="__label", featuresCol="features", maxIter=max_iter,
-                        maxDepth=max_depth, stepSize=0.1, subsamplingRate=0.8, seed=seed,
+                        maxDepth=max_depth, stepSize=step_size, subsamplingRate=0.8, seed=seed,
                         maxBins=64, checkpointInterval=10)
     labelled = filled.withColumn("__label", F.col(label).cast("double"))
     train = labelled.where(~in_holdout() & F.col("__label").isNotNull())

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.plans.staging import STAGING_SOURCES, STAGING_SQL, staging_view_sql
-from starmart.plans.suite import run_checks
+from starmart.plans.suite import run_checks, union_all
 from starmart.plans.warehouse import MART_MODELS, Warehouse
 from starmart.sources.ingest import RAW_DB, load_files
 from starmart.sources.publish import publish_table, publish_view, qualified, resolve_database
@@ -79,9 +79,7 @@ def build_models(spark: SparkSession, raw_db: str = RAW_DB,
         counts.append(df.agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(model).alias("model"), F.lit(layer).alias("layer"),
             F.lit(kind).alias("kind"), "n_rows"))
-    report = counts[0]
-    for c in counts[1:]:
-        report = report.unionByName(c)
+    report = union_all(counts)
     return spark.createDataFrame([tuple(r) for r in report.collect()], BUILD_SCHEMA)
 
 

@@ -3,10 +3,11 @@
 71 declared column checks over the staging models and marts plus three
 business rules.  ``run_checks`` evaluates a suite as one Spark job: the
 row-level checks of each model (not-null, predicates) are fused into a single
-aggregate per model, the grouped checks (uniqueness, accepted values) and
-the anti joins (relationships, date coverage) each add one branch, and the
-74 one-row counts are unioned into the report.  Only the report rows reach
-the driver.
+aggregate per model; relationship checks count each child column's distinct
+keys before anti-joining them with the parent's keys, sharing one branch per
+parent key; the grouped checks (uniqueness, accepted values) and the business
+rules each add one branch; and the 74 counts are unioned into the report.
+Only the report rows reach the driver.
 """
 
 from __future__ import annotations
@@ -149,15 +150,42 @@ def _row_level_counts(model: str, df: DataFrame, group: Sequence[tuple[int, Chec
             bad = ~F.expr(check.predicate)
         counts.append(F.count_if(bad))
     agg = df.agg(*[c.alias(f"c{i}") for i, c in enumerate(counts)])
+    return _explode_counts(model, agg, group)
+
+
+def _explode_counts(model: str, agg: DataFrame, group: Sequence[tuple[int, Check]]) -> DataFrame:
+    """Turn a one-row aggregate with columns c0..cn into one report row per check."""
     entries = [F.struct(F.lit(pos).alias("pos"), F.lit(check.test).alias("test"),
                         F.lit(check.column_name).alias("column_name"),
-                        F.col(f"c{i}").cast("long").alias("failures"))
+                        F.coalesce(F.col(f"c{i}"), F.lit(0)).cast("long").alias("failures"))
                for i, (pos, check) in enumerate(group)]
     return (agg.select(F.explode(F.array(*entries)).alias("e"))
             .select("e.pos", F.lit(model).alias("model"), "e.test", "e.column_name",
                     "e.failures"))
 
 
+def _relationship_counts(model: str, child: DataFrame, parent: DataFrame, field: str,
+                         group: Sequence[tuple[int, Check]]) -> DataFrame:
+    """Failure counts of all relationship checks of ``model`` against one parent key.
+
+    Child keys are counted first (map-side partial aggregation), so only the
+    distinct keys of each checked column are shuffled and anti-joined with
+    the parent's keys, not every child row.  Several columns checked against
+    the same parent (the fact's three date roles) share one pass.
+    """
+    keyed = child.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("i"), F.col(check.column_name).alias("k"))
+        for i, (_, check) in enumerate(group)])).alias("e")).select("e.i", "e.k")
+    counted = keyed.where(F.col("k").isNotNull()).groupBy("i", "k").agg(
+        F.count(F.lit(1)).alias("n"))
+    parent_keys = parent.select(F.col(field).alias("__parent_key")).where(
+        F.col("__parent_key").isNotNull())
+    missing = counted.join(parent_keys, counted["k"] == parent_keys["__parent_key"], "left_anti")
+    agg = missing.agg(*[F.sum(F.when(F.col("i") == i, F.col("n"))).alias(f"c{i}")
+                        for i in range(len(group))])
+    return _explode_counts(model, agg, group)
+
+
 def _count_of(pos: int, check: Check, rows: DataFrame) -> DataFrame:
     return rows.agg(F.count(F.lit(1)).cast("long").alias("failures")).select(
         F.lit(pos).alias("pos"), F.lit(check.model).alias("model"),
@@ -170,22 +198,38 @@ def check_counts(models: Mapping[str, DataFrame],
     """A lazy report (model, test, column_name, failures, status), in suite order."""
     branches: list[DataFrame] = []
     row_level: dict[str, list[tuple[int, Check]]] = {}
+    related: dict[tuple[str, str, str], list[tuple[int, Check]]] = {}
     for pos, check in enumerate(suite):
         if check.test in ROW_LEVEL_TESTS:
             row_level.setdefault(check.model, []).append((pos, check))
+        elif check.test == "relationships":
+            related.setdefault((check.model, check.parent, check.field), []).append((pos, check))
         else:
             branches.append(_count_of(pos, check, violations(check, models)))
     for model, group in row_level.items():
         branches.append(_row_level_counts(model, models[model], group))
-    report = branches[0]
-    for b in branches[1:]:
-        report = report.unionByName(b)
+    for (model, parent, field), group in related.items():
+        branches.append(_relationship_counts(model, models[model], models[parent], field, group))
+    report = union_all(branches)
     status = F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("fail"))
     return (report.withColumn("status", status)
             .orderBy("pos")
             .select("model", "test", "column_name", "failures", "status"))
 
 
+def union_all(frames: Sequence[DataFrame]) -> DataFrame:
+    """Union DataFrames with identical columns, pairing them as a balanced tree.
+
+    Each union is analysed over its whole input plan, so a long left-deep
+    chain costs quadratic planning time; a balanced tree keeps it n log n.
+    """
+    level = list(frames)
+    while len(level) > 1:
+        level = [level[i].union(level[i + 1]) if i + 1 < len(level) else level[i]
+                 for i in range(0, len(level), 2)]
+    return level[0]
+
+
 class ChecksFailed(RuntimeError):
     """Raised when a suite run has failing checks."""
 
