@@ -419,7 +419,8 @@ def seller_scorecard(wh: Warehouse) -> DataFrame:
                   .join(delivered, "order_id", "left")
                   .groupBy("seller_id")
                   .agg(F.coalesce(F.sum("r_n"), F.lit(0)).cast("long").alias("n_reviews"),
-                       (F.sum("r_sum") / F.sum("r_scored")).alias("avg_review_score"),
+                       F.when(F.sum("r_scored") > 0, F.sum("r_sum") / F.sum("r_scored"))
+                       .alias("avg_review_score"),
                        F.count("delivered").alias("n_delivered"),
                        F.count_if(F.col("is_late")).alias("n_late")))
     late_share = F.when(F.col("n_delivered") > 0, F.col("n_late") / F.col("n_delivered"))
@@ -463,19 +464,34 @@ def order_payment_reconciliation(wh: Warehouse) -> DataFrame:
 
 # Geography reports.
 def freight_by_route(wh: Warehouse) -> DataFrame:
-    """Average freight and freight-to-price ratio per (seller state, customer state)."""
+    """Average freight and freight-to-price ratio per (seller state, customer state).
+
+    Items are first summed per (seller, customer) pair, so the dimension
+    joins move pairs rather than items and a seller holding a tenth of all
+    items costs one row per buyer.
+    """
+    ratio = F.when((F.col("price") > 0) & F.col("freight_value").isNotNull(),
+                   F.col("freight_value").cast("double") / F.col("price").cast("double"))
+    pairs = wh.fact_sales.groupBy("seller_id", "customer_id").agg(
+        F.count(F.lit(1)).alias("n_items"),
+        F.sum(F.col("freight_value").cast("double")).alias("freight_sum"),
+        F.count("freight_value").alias("freight_n"),
+        F.sum(ratio).alias("ratio_sum"), F.count(ratio).alias("ratio_n"))
     sellers = wh.dim_sellers.where(F.col("seller_state").isNotNull()).select(
         "seller_id", "seller_state")
     customers = wh.dim_customers.where(F.col("customer_state").isNotNull()).select(
         "customer_id", "customer_state")
-    rows = (wh.fact_sales.select("seller_id", "customer_id", "price", "freight_value")
-            .join(sellers, "seller_id").join(customers, "customer_id"))
-    ratio = F.when((F.col("price") > 0) & F.col("freight_value").isNotNull(),
-                   F.col("freight_value").cast("double") / F.col("price").cast("double"))
-    return rows.groupBy("seller_state", "customer_state").agg(
-        F.count(F.lit(1)).alias("n_items"),
-        F.avg(F.col("freight_value").cast("double")).alias("avg_freight"),
-        F.avg(ratio).alias("avg_freight_ratio"))
+    routes = (pairs.join(sellers, "seller_id").join(customers, "customer_id")
+              .groupBy("seller_state", "customer_state")
+              .agg(F.sum("n_items").alias("n_items"), F.sum("freight_sum").alias("freight_sum"),
+                   F.sum("freight_n").alias("freight_n"), F.sum("ratio_sum").alias("ratio_sum"),
+                   F.sum("ratio_n").alias("ratio_n")))
+    return routes.select(
+        "seller_state", "customer_state", "n_items",
+        F.when(F.col("freight_n") > 0, F.col("freight_sum") / F.col("freight_n"))
+        .alias("avg_freight"),
+        F.when(F.col("ratio_n") > 0, F.col("ratio_sum") / F.col("ratio_n"))
+        .alias("avg_freight_ratio"))
 
 
 def seller_customer_distance(wh: Warehouse) -> DataFrame:
