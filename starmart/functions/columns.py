@@ -111,21 +111,27 @@ def days_between(later: str | Column, earlier: str | Column) -> Column:
     return seconds_between(later, earlier) / 86400.0
 
 
-def calendar_columns(date_col: str | Column) -> list[Column]:
+def calendar_columns(date_col: str | Column, pad_names: bool = True) -> list[Column]:
     """The eight calendar attributes of the date dimension, in order.
 
     Weekdays count from Sunday 0 to Saturday 6; day and month names are the
-    English names right-padded with spaces to nine characters.
+    English names, right-padded with spaces to nine characters unless
+    ``pad_names`` is false.
     """
     d = _col(date_col)
+
+    def name(pattern: str) -> Column:
+        text = F.date_format(d, pattern)
+        return F.rpad(text, 9, " ") if pad_names else text
+
     return [
         F.year(d).alias("year"),
         F.month(d).alias("month"),
         F.dayofmonth(d).alias("day_of_month"),
         (F.dayofweek(d) - 1).alias("day_of_week"),
         F.quarter(d).alias("quarter"),
-        F.rpad(F.date_format(d, "EEEE"), 9, " ").alias("day_name"),
-        F.rpad(F.date_format(d, "MMMM"), 9, " ").alias("month_name"),
+        name("EEEE").alias("day_name"),
+        name("MMMM").alias("month_name"),
         F.dayofweek(d).isin(1, 7).alias("is_weekend"),
     ]
 

@@ -71,14 +71,15 @@ def order_dates(stg_orders: DataFrame) -> DataFrame:
             .distinct())
 
 
-def calendar(dates: DataFrame, date_col: str = "date_day") -> DataFrame:
+def calendar(dates: DataFrame, date_col: str = "date_day", pad_names: bool = True) -> DataFrame:
     """Calendar attributes for a column of dates."""
-    return dates.select(F.col(date_col).alias("date_day"), *calendar_columns(date_col))
+    return dates.select(F.col(date_col).alias("date_day"),
+                        *calendar_columns(date_col, pad_names))
 
 
-def dim_date(stg_orders: DataFrame) -> DataFrame:
+def dim_date(stg_orders: DataFrame, pad_names: bool = True) -> DataFrame:
     """Date dimension of the dates orders use, without gap filling."""
-    return calendar(order_dates(stg_orders))
+    return calendar(order_dates(stg_orders), pad_names=pad_names)
 
 
 def date_spine(stg_orders: DataFrame) -> DataFrame:

@@ -66,6 +66,14 @@ class Warehouse:
         staged = {m: spark.table(f"`{staging_db}`.`{m}`") for m in staging.STAGING_SQL}
         return cls(lambda name: spark.table(f"`{raw_db}`.`{name}`"), staged)
 
+    @classmethod
+    def over_published(cls, spark: SparkSession, raw_db: str, staging_db: str,
+                       analytics_db: str) -> Warehouse:
+        """Reports over the published views and mart tables (no recomputation)."""
+        published = {m: spark.table(f"`{staging_db}`.`{m}`") for m in staging.STAGING_SQL}
+        published.update({m: spark.table(f"`{analytics_db}`.`{m}`") for m in MART_MODELS})
+        return cls(lambda name: spark.table(f"`{raw_db}`.`{name}`"), published)
+
     def raw(self, name: str) -> DataFrame:
         if callable(self._raw):
             return self._raw(name)

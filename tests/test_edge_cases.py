@@ -119,3 +119,9 @@ def test_fact_keeps_canceled_and_propagates_nulls(spark):
     assert set(got) == {"o1", "o2"}
     assert got["o1"].order_status == "canceled" and got["o1"].total_amount is None
     assert got["o1"].sales_key == "o1-1" and got["o2"].sales_key is None
+
+
+def test_unpadded_names(spark):
+    orders = staging.stg_orders(_raw(spark, "shop_orders", [_order("o1")]))
+    row = marts.dim_date(orders, pad_names=False).where("date_day = '2018-01-07'").first()
+    assert (row.day_name, row.month_name) == ("Sunday", "January")

@@ -129,3 +129,9 @@ def test_create_fails_when_table_exists(spark, scratch_dir):
     with pytest.raises(ingest.TableExists):
         ingest.create_table(read_csv(spark, path), "t", db)
     assert spark.table(qualified(db, "t")).count() == 1
+
+
+def test_permissive_mode_pads_short_rows(spark, scratch_dir):
+    path = _write(scratch_dir, "p.csv", b"a,b,c\n1,2\n")
+    rows = read_csv_text(spark, path, multi_line=False, mode="PERMISSIVE").collect()
+    assert [(r.a, r.b, r.c) for r in rows] == [("1", "2", None)]
