@@ -15,8 +15,7 @@ from starmart.plans import refresh as refresh_plan
 from starmart.plans import reports
 from starmart.plans.suite import ORDER_STATUSES, run_checks
 from starmart.plans.warehouse import MART_MODELS, STAGING_MODELS, Warehouse
-from starmart.sources.ingest import load_table
-from starmart.sources.publish import publish_table
+from starmart.sources.publish import attach_table, publish_table
 from starmart.sources.schemas import RAW_TABLES
 
 ANALYTICS_DB = "analytics"
@@ -290,10 +289,12 @@ def materialize_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def register_raw_tables(spark: SparkSession, folder: str, database: str = RAW_DB) -> None:
-    """Load the nine raw Parquet exports of ``folder`` into ``database``."""
-    raw = Warehouse.from_parquet(spark, folder)
+    """Register the nine raw Parquet exports of ``folder`` as the raw tables.
+
+    The files are attached in place (external tables), not copied.
+    """
     for table in RAW_TABLES:
-        load_table(raw.raw(table), table, database)
+        attach_table(spark, f"{folder.rstrip('/')}/{table}.parquet", table, database)
 
 
 def build_models(spark: SparkSession, folder: str) -> DataFrame:

@@ -136,6 +136,25 @@ def publish_table(df: DataFrame, name: str, database: str | None = None,
     return f"{db}.{name}"
 
 
+def attach_table(spark: SparkSession, location: str, name: str, database: str,
+                 fmt: str = "parquet") -> str:
+    """Register existing files as table ``database.name`` without copying them.
+
+    A new table is created over ``location``; an existing one is pointed at
+    it.  The files are only read, never moved or deleted.
+    """
+    ensure_database(spark, database)
+    if table_exists(spark, database, name):
+        current = spark.table(qualified(database, name)).schema
+        incoming = spark.read.format(fmt).load(location).schema
+        if _schemas_match(current, incoming):
+            switch_location(spark, database, name, location)
+            return f"{database}.{name}"
+        spark.sql(f"DROP TABLE {qualified(database, name)}")
+    spark.sql(f"CREATE TABLE {qualified(database, name)} USING {fmt} LOCATION '{location}'")
+    return f"{database}.{name}"
+
+
 def publish_view(spark: SparkSession, select_sql: str, name: str,
                  database: str | None = None) -> str:
     """Create or replace persistent view ``database.name`` as ``select_sql``.
