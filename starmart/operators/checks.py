@@ -97,6 +97,6 @@ def dates_missing(fact_sales: DataFrame, dim_date: DataFrame,
             .where(F.col("missing_date").isNotNull())
             .distinct())
     if not dim_date.where(F.col("date_day").isNull()).limit(1).isEmpty():
-        return used.limit(0)
+        return used.where(F.lit(False))
     days = dim_date.select(F.col("date_day"))
     return used.join(days, used["missing_date"] == days["date_day"], "left_anti")
