@@ -74,3 +74,40 @@ def test_daily_counts_drop_rows_beyond_the_allowance(spark, scratch_dir):
         {"2018-01-01": 1, "2018-01-08": 1, "2018-01-10": 1}
     assert got.get("2018-01-02", 0) <= 1
     assert "2018-01-03" not in got
+
+
+REVIEWS_HEADER = ("review_id,order_id,review_score,review_comment_title,review_comment_message,"
+                  "review_creation_date,review_answer_timestamp\n")
+
+
+def _review(rid: str, order: str, created: str, message: str) -> str:
+    return f"{rid},{order},5,,{message},{created},2018-03-01 00:00:00\n"
+
+
+def test_review_upsert_rule_across_batches(spark, scratch_dir, monkeypatch):
+    from starmart.streaming.reviews import current_reviews, upsert_review_stream
+    landing, cp = f"{scratch_dir}/landing", f"{scratch_dir}/cp"
+    db = f"live_{uuid.uuid4().hex[:8]}"
+    _land(landing, "1.csv", REVIEWS_HEADER + _review("a", "o1", "2018-01-01 00:00:00", "first")
+          + _review("b", "o2", "2018-01-05 00:00:00", "dated")
+          + _review("c", "o3", "", "undated")
+          + _review("d", "o4", "2018-01-01 00:00:00", "kept"), 0)
+    _land(landing, "2.csv", REVIEWS_HEADER + _review("a", "o5", "2018-02-01 00:00:00", "later")
+          + _review("b", "o6", "", "undated wins")
+          + _review("c", "o7", "2018-02-01 00:00:00", "dated loses")
+          + _review("d", "o8", "2018-01-01 00:00:00", "tie"), 1)
+    upsert_review_stream(spark, landing, "reviews", db, cp, max_files_per_trigger=1,
+                         compact_every=0)
+    got = {r.review_id: r.comment_message
+           for r in spark.table(qualified(db, "reviews")).collect()}
+    assert got == {"a": "later", "b": "undated wins", "c": "undated", "d": "kept"}
+    # A later file is visible through the pending batches before compaction.
+    _land(landing, "3.csv", REVIEWS_HEADER + _review("a", "o9", "2018-03-01 00:00:00", "newest"), 2)
+    from starmart.streaming import reviews as module
+    with monkeypatch.context() as patch:
+        patch.setattr(module, "compact", lambda *args, **kwargs: None)
+        upsert_review_stream(spark, landing, "reviews", db, cp, compact_every=0)
+    assert {r.review_id: r.comment_message
+            for r in current_reviews(spark, "reviews", db).collect()}["a"] == "newest"
+    assert {r.review_id: r.comment_message
+            for r in spark.table(qualified(db, "reviews")).collect()}["a"] == "later"
