@@ -41,16 +41,18 @@ def table_exists(spark: SparkSession, database: str, name: str) -> bool:
     return spark.catalog.tableExists(qualified(database, name))
 
 
-def _database_location(spark: SparkSession, database: str) -> str:
+def database_location(spark: SparkSession, database: str) -> str:
+    """The storage folder of a catalog database."""
     return spark.catalog.getDatabase(database).locationUri.rstrip("/")
 
 
 def new_version_location(spark: SparkSession, database: str, name: str) -> str:
     """A folder no earlier run has used, beside the database's tables."""
-    return f"{_database_location(spark, database)}/_versions/{name}/{uuid.uuid4().hex}"
+    return f"{database_location(spark, database)}/_versions/{name}/{uuid.uuid4().hex}"
 
 
-def _hadoop_path(spark: SparkSession, location: str):
+def hadoop_path(spark: SparkSession, location: str):
+    """A Hadoop path and its file system, for listing and renaming on any storage."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(location)
     return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -58,7 +60,7 @@ def _hadoop_path(spark: SparkSession, location: str):
 
 def remove_own_folder(spark: SparkSession, location: str) -> None:
     """Delete a folder this process created in the current run."""
-    path, fs = _hadoop_path(spark, location)
+    path, fs = hadoop_path(spark, location)
     if fs.exists(path):
         fs.delete(path, True)
 

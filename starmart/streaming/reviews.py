@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from starmart.operators.merge import latest_per_key, merge_latest
 from starmart.plans import staging
 from starmart.sources.publish import (
-    _database_location,
-    _hadoop_path,
+    database_location,
+    hadoop_path,
     ensure_database,
     publish_table,
     qualified,
@@ -41,12 +41,12 @@ def _newer_first() -> list:
 
 
 def changes_location(spark: SparkSession, database: str, table: str) -> str:
-    return f"{_database_location(spark, database)}/_changes/{table}"
+    return f"{database_location(spark, database)}/_changes/{table}"
 
 
 def _pending(spark: SparkSession, database: str, table: str) -> DataFrame | None:
     location = changes_location(spark, database, table)
-    path, fs = _hadoop_path(spark, location)
+    path, fs = hadoop_path(spark, location)
     if not fs.exists(path) or not any(s.getPath().getName().startswith("batch_id=")
                                       for s in fs.listStatus(path)):
         return None
