@@ -69,7 +69,7 @@ def test_daily_counts_drop_rows_beyond_the_allowance(spark, scratch_dir):
     count_orders_per_day(spark, landing, "daily", db, cp, max_files_per_trigger=1)
     got = {str(r.purchase_date): r.n_orders for r in spark.table(qualified(db, "daily")).collect()}
     # On-time rows are all counted; a late row may be counted only while the
-    # watermark that judges it has not yet caught up (one batch later it has).
+    # watermark that decides lateness has not yet caught up (one batch later it has).
     assert {d: got.get(d) for d in ("2018-01-01", "2018-01-08", "2018-01-10")} == \
         {"2018-01-01": 1, "2018-01-08": 1, "2018-01-10": 1}
     assert got.get("2018-01-02", 0) <= 1
@@ -88,6 +88,7 @@ def test_review_upsert_rule_across_batches(spark, scratch_dir, monkeypatch):
     from starmart.streaming.reviews import current_reviews, upsert_review_stream
     landing, cp = f"{scratch_dir}/landing", f"{scratch_dir}/cp"
     db = f"live_{uuid.uuid4().hex[:8]}"
+    # Made-up reviews for the test: each id exercises one replacement rule.
     _land(landing, "1.csv", REVIEWS_HEADER + _review("a", "o1", "2018-01-01 00:00:00", "first")
           + _review("b", "o2", "2018-01-05 00:00:00", "dated")
           + _review("c", "o3", "", "undated")
