@@ -13,6 +13,8 @@ same tables and the same report as one uninterrupted run.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,7 +23,13 @@ from starmart.plans.staging import STAGING_SOURCES, STAGING_SQL, staging_view_sq
 from starmart.plans.suite import run_checks, union_all
 from starmart.plans.warehouse import MART_MODELS, Warehouse
 from starmart.sources.ingest import RAW_DB, load_files
-from starmart.sources.publish import publish_table, publish_view, qualified, resolve_database
+from starmart.sources.publish import (
+    ensure_database,
+    publish_table,
+    publish_view,
+    qualified,
+    resolve_database,
+)
 
 STAGING_DB = "staging"
 ANALYTICS_DB = "analytics"
@@ -45,12 +53,18 @@ def publish_staging(spark: SparkSession, raw_db: str = RAW_DB,
 
 
 def publish_marts(spark: SparkSession, raw_db: str, staging_db: str,
-                  analytics_db: str | None = ANALYTICS_DB) -> str:
-    """Rebuild the five mart tables in full from the staging views."""
+                  analytics_db: str | None = ANALYTICS_DB, parallel: int = 3) -> str:
+    """Rebuild the five mart tables in full from the staging views.
+
+    The marts are independent, so they are built as concurrent Spark jobs;
+    each table switches to its new rows only when they are complete.
+    """
     db = resolve_database(spark, analytics_db)
+    ensure_database(spark, db)
     wh = Warehouse.over_views(spark, raw_db, staging_db)
-    for mart in MART_MODELS:
-        publish_table(wh.model(mart), mart, db)
+    models = {mart: wh.model(mart) for mart in MART_MODELS}
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        list(pool.map(lambda mart: publish_table(models[mart], mart, db), MART_MODELS))
     return db
 
 
