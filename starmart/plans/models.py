@@ -101,7 +101,10 @@ def _fit_and_score(examples: DataFrame, label: str, numeric: list[str], categori
     """Train on non-holdout rows with a known label; add ``p`` to every row."""
     spark = examples.sparkSession
     ensure_checkpoint_dir(spark)
-    filled = examples.fillna(-1.0, subset=numeric).fillna("unknown", subset=categorical)
+    # The features come from several joins; writing them once to the shared
+    # checkpoint folder saves recomputing them for every fitting pass.
+    filled = (examples.fillna(-1.0, subset=numeric).fillna("unknown", subset=categorical)
+              .checkpoint(eager=True))
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep")
                 for c in categorical]
     assembler = VectorAssembler(inputCols=numeric + [f"{c}_idx" for c in categorical],
