@@ -271,6 +271,11 @@ def approx_delivery_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate delivery-day percentiles per customer state."""
     return reports.approx_delivery_quantiles(_wh(spark, folder))
 
+def seller_handover_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Per seller: median, 90th percentile and maximum hours to carrier handover."""
+    return reports.seller_handover_times(_wh(spark, folder))
+
+
 def approx_heavy_sellers(spark: SparkSession, folder: str) -> DataFrame:
     """Sellers holding at least 1% of all item rows."""
     return reports.heavy_sellers(_wh(spark, folder))

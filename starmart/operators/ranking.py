@@ -60,23 +60,43 @@ def quantile_score(position: Column, total: Column, buckets: int) -> Column:
     return (F.lit(1) + F.floor(F.lit(buckets) * (position - 1) / total)).cast("int")
 
 
-def exact_median(df: DataFrame, group: str, value: str, out: str = "median") -> DataFrame:
-    """Exact median of ``value`` per ``group`` (mean of the two middle values).
-
-    Rows are placed in the total order (group, value) with
-    :func:`global_positions`; each group's first position and size come from
-    one grouped aggregate, and the one or two middle rows of every group are
-    averaged.  No group is ever collected into a single task's memory.
-    """
+def _ranked_within(df: DataFrame, group: str, value: str) -> DataFrame:
+    """Rows of ``(group, value)`` with ``__k``, the value's 1-based rank in its
+    group, and ``__n``, the group's size (NULL values left out)."""
     keyed = df.select(F.col(group), F.col(value)).where(F.col(value).isNotNull())
-    # A row number inside equal (group, value) runs is not needed: equal
-    # values are interchangeable for a median, so ties may land in any order.
+    # Equal values are interchangeable for order statistics, so ties may land
+    # in any order.
     placed = global_positions(keyed, [F.col(group).asc_nulls_first(), F.col(value).asc()],
                               "__pos")
     bounds = placed.groupBy(group).agg(F.min("__pos").alias("__first"),
                                        F.count(F.lit(1)).alias("__n"))
-    ranked = placed.join(bounds, group).withColumn("__k", F.col("__pos") - F.col("__first") + 1)
-    lo = F.floor((F.col("__n") + 1) / 2)
-    hi = F.ceil((F.col("__n") + 1) / 2)
-    middle = ranked.where((F.col("__k") == lo) | (F.col("__k") == hi))
-    return middle.groupBy(group).agg(F.avg(value).alias(out))
+    return placed.join(bounds, group).withColumn("__k", F.col("__pos") - F.col("__first") + 1)
+
+
+def order_statistics(df: DataFrame, group: str, value: str,
+                     stats: dict[str, float | None]) -> DataFrame:
+    """Exact order statistics of ``value`` per ``group`` in one placement.
+
+    ``stats`` maps an output column to ``None`` for the median (mean of the
+    two middle values for an even count) or to ``q`` for the nearest-rank
+    quantile, the value at rank ceil(q * n).  Rows are placed with
+    :func:`global_positions`, so no group is ever gathered in one task.
+    """
+    ranked = _ranked_within(df, group, value)
+    n, k = F.col("__n"), F.col("__k")
+    lo, hi = F.floor((n + 1) / 2), F.ceil((n + 1) / 2)
+    wanted = (k == lo) | (k == hi)
+    aggs = []
+    for name, q in stats.items():
+        if q is None:
+            aggs.append(F.avg(F.when((k == lo) | (k == hi), F.col(value))).alias(name))
+        else:
+            target = F.greatest(F.lit(1), F.ceil(F.lit(q) * n))
+            wanted = wanted | (k == target)
+            aggs.append(F.max(F.when(k == target, F.col(value))).alias(name))
+    return ranked.where(wanted).groupBy(group).agg(*aggs)
+
+
+def exact_median(df: DataFrame, group: str, value: str, out: str = "median") -> DataFrame:
+    """Exact median of ``value`` per ``group`` (mean of the two middle values)."""
+    return order_statistics(df, group, value, {out: None})

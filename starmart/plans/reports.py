@@ -29,7 +29,12 @@ from starmart.functions.columns import (
     wall_clock,
 )
 from starmart.operators.components import connected_components, with_component_sizes
-from starmart.operators.ranking import exact_median, global_positions, quantile_score
+from starmart.operators.ranking import (
+    exact_median,
+    global_positions,
+    order_statistics,
+    quantile_score,
+)
 from starmart.plans.warehouse import Warehouse
 
 DEC28 = "decimal(28,2)"
@@ -351,6 +356,27 @@ def seller_shipping_sla(wh: Warehouse) -> DataFrame:
     return per_seller.withColumn("late_share", share)
 
 
+def seller_handover_times(wh: Warehouse) -> DataFrame:
+    """Per seller: how long its orders take from purchase to carrier handover.
+
+    Over the distinct (seller, order) pairs of the items whose order reached
+    the carrier: n_orders, the median (mean of the two middle values), the
+    nearest-rank 90th percentile and the maximum of the hours from purchase
+    to handover.  The order statistics are exact and computed without
+    gathering a seller's orders in one task (one seller holds a tenth of all
+    items).
+    """
+    orders = wh.stg_orders.where(F.col("delivered_to_carrier_at").isNotNull()).select(
+        "order_id", hours_between("delivered_to_carrier_at", "purchased_at").alias("hours"))
+    pairs = wh.stg_order_items.select("seller_id", "order_id").distinct().join(orders, "order_id")
+    counts = pairs.groupBy("seller_id").agg(F.count(F.lit(1)).alias("n_orders"),
+                                            F.max("hours").alias("max_hours"))
+    stats = order_statistics(pairs, "seller_id", "hours",
+                             {"median_hours": None, "p90_hours": 0.9})
+    return counts.join(stats, "seller_id").select("seller_id", "n_orders", "median_hours",
+                                                  "p90_hours", "max_hours")
+
+
 def order_approval_delays(wh: Warehouse) -> DataFrame:
     """Approval delay per purchase month and main payment type."""
     main_type = wh.stg_payments.groupBy("order_id").agg(
