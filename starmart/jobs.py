@@ -276,6 +276,11 @@ def seller_handover_times(spark: SparkSession, folder: str) -> DataFrame:
     return reports.seller_handover_times(_wh(spark, folder))
 
 
+def geolocation_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Geolocation points more than 100 km from their zip prefix's median point."""
+    return reports.geolocation_outliers(_wh(spark, folder))
+
+
 def approx_heavy_sellers(spark: SparkSession, folder: str) -> DataFrame:
     """Sellers holding at least 1% of all item rows."""
     return reports.heavy_sellers(_wh(spark, folder))

@@ -520,6 +520,27 @@ def freight_by_route(wh: Warehouse) -> DataFrame:
         .alias("avg_freight_ratio"))
 
 
+def geolocation_outliers(wh: Warehouse, max_km: float = 100.0) -> DataFrame:
+    """Geolocation points far from their zip prefix's median point.
+
+    Each prefix is placed at the exact median of its points' latitudes and
+    longitudes (a median is not pulled by the outliers it should expose);
+    every distinct point more than ``max_km`` from it is reported with its
+    number of rows and its distance.
+    """
+    geo = wh.stg_geolocation
+    lat = order_statistics(geo, "zip_code_prefix", "latitude", {"median_latitude": None})
+    lng = order_statistics(geo, "zip_code_prefix", "longitude", {"median_longitude": None})
+    points = geo.groupBy("zip_code_prefix", "latitude", "longitude", "city", "state").agg(
+        F.count(F.lit(1)).alias("n_rows"))
+    placed = points.join(lat, "zip_code_prefix").join(lng, "zip_code_prefix").withColumn(
+        "distance_km", haversine_km(F.col("latitude"), F.col("longitude"),
+                                    F.col("median_latitude"), F.col("median_longitude")))
+    return placed.where(F.col("distance_km") > max_km).select(
+        "zip_code_prefix", "latitude", "longitude", "city", "state", "n_rows",
+        "median_latitude", "median_longitude", "distance_km")
+
+
 def seller_customer_distance(wh: Warehouse) -> DataFrame:
     """Great-circle distance between seller and customer for every item sold.
 
