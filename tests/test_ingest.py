@@ -135,3 +135,13 @@ def test_permissive_mode_pads_short_rows(spark, scratch_dir):
     path = _write(scratch_dir, "p.csv", b"a,b,c\n1,2\n")
     rows = read_csv_text(spark, path, multi_line=False, mode="PERMISSIVE").collect()
     assert [(r.a, r.b, r.c) for r in rows] == [("1", "2", None)]
+
+
+def test_refresh_stops_at_a_failing_load(spark, scratch_dir):
+    from starmart.plans.refresh import refresh
+    _write(scratch_dir, "sellers_dataset.csv", b"seller_id,seller_zip_code_prefix,seller_city,"
+           b"seller_state\ns1,notanumber,city,SP\n")
+    staging_db = f"staging_{uuid.uuid4().hex[:8]}"
+    with pytest.raises(Exception):
+        refresh(spark, scratch_dir, _db(), staging_db, f"analytics_{uuid.uuid4().hex[:8]}")
+    assert not spark.catalog.databaseExists(staging_db)
