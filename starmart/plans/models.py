@@ -110,7 +110,7 @@ def _fit_and_score(examples: DataFrame, label: str, numeric: list[str], categori
     assembler = VectorAssembler(inputCols=numeric + [f"{c}_idx" for c in categorical],
                                 outputCol="features", handleInvalid="keep")
     gbt = GBTClassifier(labelCol="__label", featuresCol="features", maxIter=max_iter,
-                        maxDepth=max_depth, stepSize=step_size, subsamplingRate=0.8, seed=seed,
+                        maxDepth=max_depth, stepSize=step_size, subsamplingRate=1.0, seed=seed,
                         maxBins=64, checkpointInterval=10)
     labelled = filled.withColumn("__label", F.col(label).cast("double"))
     train = labelled.where(~in_holdout() & F.col("__label").isNotNull())
