@@ -112,3 +112,52 @@ def test_review_upsert_rule_across_batches(spark, scratch_dir, monkeypatch):
             for r in current_reviews(spark, "reviews", db).collect()}["a"] == "newest"
     assert {r.review_id: r.comment_message
             for r in spark.table(qualified(db, "reviews")).collect()}["a"] == "later"
+
+
+class _FailOnce:
+    """Wraps a function so that its n-th call raises, as a crash would."""
+
+    def __init__(self, fn, fail_on_call: int):
+        self.fn, self.calls, self.fail_on_call = fn, 0, fail_on_call
+
+    def __call__(self, *args, **kwargs):
+        self.calls += 1
+        if self.calls == self.fail_on_call:
+            raise RuntimeError("injected crash")
+        return self.fn(*args, **kwargs)
+
+
+def test_review_stream_survives_a_crash_inside_a_batch(spark, scratch_dir, monkeypatch):
+    from starmart.streaming import reviews as module
+    landing, cp = f"{scratch_dir}/landing", f"{scratch_dir}/cp"
+    db = f"live_{uuid.uuid4().hex[:8]}"
+    # Made-up reviews for the test.
+    _land(landing, "1.csv", REVIEWS_HEADER + _review("a", "o1", "2018-01-01 00:00:00", "one"), 0)
+    _land(landing, "2.csv", REVIEWS_HEADER + _review("a", "o2", "2018-02-01 00:00:00", "two")
+          + _review("b", "o3", "2018-02-01 00:00:00", "bee"), 1)
+    with monkeypatch.context() as patch:
+        # The second compaction runs after batch 1 has written its changes, then crashes.
+        patch.setattr(module, "compact", _FailOnce(module.compact, 2))
+        with pytest.raises(Exception):
+            module.upsert_review_stream(spark, landing, "reviews", db, cp,
+                                        max_files_per_trigger=1, compact_every=1)
+    module.upsert_review_stream(spark, landing, "reviews", db, cp, max_files_per_trigger=1,
+                                compact_every=1)
+    got = {r.review_id: r.comment_message for r in spark.table(qualified(db, "reviews")).collect()}
+    assert got == {"a": "two", "b": "bee"}
+
+
+def test_daily_counts_survive_a_crash_inside_a_batch(spark, scratch_dir, monkeypatch):
+    from starmart.streaming import daily as module
+    landing, cp = f"{scratch_dir}/landing", f"{scratch_dir}/cp"
+    db = f"live_{uuid.uuid4().hex[:8]}"
+    _land(landing, "a.csv", ORDERS_HEADER + _order(1, "2018-01-01 10:00:00"), 0)
+    _land(landing, "b.csv", ORDERS_HEADER + _order(2, "2018-01-01 11:00:00")
+          + _order(3, "2018-01-02 10:00:00"), 1)
+    with monkeypatch.context() as patch:
+        patch.setattr(module, "publish_table", _FailOnce(module.publish_table, 2))
+        with pytest.raises(Exception):
+            module.count_orders_per_day(spark, landing, "daily", db, cp, max_files_per_trigger=1)
+    module.count_orders_per_day(spark, landing, "daily", db, cp, max_files_per_trigger=1)
+    got = {str(r.purchase_date): r.n_orders for r in spark.table(qualified(db, "daily")).collect()}
+    assert got == {"2018-01-01": 2, "2018-01-02": 1}
