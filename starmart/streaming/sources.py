@@ -10,12 +10,11 @@ FAILFAST) and conformed to the table's declared schema.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.session import shared_root
-from starmart.sources.csv import NULL_TOKENS, conform
+from starmart.sources.csv import conform, csv_options, null_tokens_to_null
 from starmart.sources.ingest import MULTILINE_TABLES
 from starmart.sources.schemas import RAW_SCHEMAS
 
@@ -29,18 +28,13 @@ def csv_stream(spark: SparkSession, folder: str, table: str,
     """A stream of the rows of the export files of ``table`` landing in ``folder``."""
     schema = RAW_SCHEMAS[table]
     reader = (spark.readStream.schema(text_schema(schema))
-              .option("header", True).option("encoding", "UTF-8")
-              .option("quote", '"').option("escape", '"')
+              .options(**csv_options())
               .option("multiLine", table in MULTILINE_TABLES)
               .option("mode", "FAILFAST")
               .option("pathGlobFilter", "*.csv"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    raw = reader.csv(folder)
-    tokens = list(NULL_TOKENS) + [""]
-    text = raw.select(*[F.when(F.col(c).isin(tokens), F.lit(None).cast("string"))
-                        .otherwise(F.col(c)).alias(c) for c in raw.columns])
-    return conform(text, schema)
+    return conform(null_tokens_to_null(reader.csv(folder)), schema)
 
 
 def checkpoint_location(spark: SparkSession, name: str) -> str:

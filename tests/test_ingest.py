@@ -59,10 +59,10 @@ def test_bom_crlf_quotes_and_blank_lines(spark, scratch_dir):
 
 def test_null_tokens(spark, scratch_dir):
     tokens = ["", *NULL_TOKENS]
-    body = "v,w\n" + "".join(f"{t},keep\n" for t in tokens) + " NA,keep\n"
+    body = "v,w\n" + "".join(f"{t},keep\n" for t in tokens) + ' NA,keep\n"",keep\n'
     path = _write(scratch_dir, "n.csv", body.encode())
     rows = read_csv_text(spark, path).collect()
-    assert [r.v for r in rows] == [None] * len(tokens) + [" NA"]
+    assert [r.v for r in rows] == [None] * len(tokens) + [" NA", ""]
 
 
 def test_short_row_fails(spark, scratch_dir):
