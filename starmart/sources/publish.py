@@ -93,6 +93,17 @@ def _schemas_match(a: T.StructType, b: T.StructType) -> bool:
     return [(f.name, f.dataType) for f in a.fields] == [(f.name, f.dataType) for f in b.fields]
 
 
+def retire_table(spark: SparkSession, database: str, name: str) -> str:
+    """Move a table whose definition no longer fits out of the way, data intact.
+
+    Dropping could delete files this run did not write; the table is renamed
+    instead, and its rows stay readable under the new name.
+    """
+    retired = f"{name}__superseded_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"ALTER TABLE {qualified(database, name)} RENAME TO {qualified(database, retired)}")
+    return retired
+
+
 def switch_location(spark: SparkSession, database: str, name: str, location: str) -> None:
     """Point an existing table at a fully written folder."""
     table = qualified(database, name)
@@ -117,8 +128,9 @@ def publish_table(df: DataFrame, name: str, database: str | None = None,
     """Rebuild table ``database.name`` in full from ``df``.
 
     The previous contents stay visible until the new ones are complete.  If
-    the model's columns changed, the table is re-created with the new
-    definition.  Returns the qualified table name.
+    the model's columns changed, the old table is renamed aside (see
+    :func:`retire_table`) and a new one is created.  Returns the qualified
+    table name.
     """
     spark = df.sparkSession
     db = resolve_database(spark, database)
@@ -129,7 +141,7 @@ def publish_table(df: DataFrame, name: str, database: str | None = None,
         if _schemas_match(current, df.schema) and not partition_by:
             switch_location(spark, db, name, location)
             return f"{db}.{name}"
-        spark.sql(f"DROP TABLE {qualified(db, name)}")
+        retire_table(spark, db, name)
     try:
         create_table_at(spark, db, name, location, partition_by)
     except Exception:
@@ -152,7 +164,7 @@ def attach_table(spark: SparkSession, location: str, name: str, database: str,
         if _schemas_match(current, incoming):
             switch_location(spark, database, name, location)
             return f"{database}.{name}"
-        spark.sql(f"DROP TABLE {qualified(database, name)}")
+        retire_table(spark, database, name)
     spark.sql(f"CREATE TABLE {qualified(database, name)} USING {fmt} LOCATION '{location}'")
     return f"{database}.{name}"
 

@@ -145,3 +145,14 @@ def test_refresh_stops_at_a_failing_load(spark, scratch_dir):
     with pytest.raises(Exception):
         refresh(spark, scratch_dir, _db(), staging_db, f"analytics_{uuid.uuid4().hex[:8]}")
     assert not spark.catalog.databaseExists(staging_db)
+
+
+def test_changed_definition_retires_the_old_table(spark):
+    from starmart.sources.publish import publish_table
+    db = _db()
+    spark.sql(f"CREATE DATABASE {db}")
+    spark.createDataFrame([(1,)], "a int").write.saveAsTable(f"{db}.t")
+    publish_table(spark.createDataFrame([("x",)], "b string"), "t", db)
+    assert [r.b for r in spark.table(f"{db}.t").collect()] == ["x"]
+    retired = [t.name for t in spark.catalog.listTables(db) if t.name.startswith("t__superseded_")]
+    assert len(retired) == 1 and spark.table(f"{db}.{retired[0]}").count() == 1
