@@ -1,13 +1,17 @@
 """The warehouse's data-quality suite: 74 checks declared as data.
 
 71 declared column checks over the staging models and marts plus three
-business rules.  ``run_checks`` evaluates a suite as one Spark job: the
-row-level checks of each model (not-null, predicates) are fused into a single
-aggregate per model; relationship checks count each child column's distinct
-keys before anti-joining them with the parent's keys, sharing one branch per
-parent key; the grouped checks (uniqueness, accepted values) and the business
-rules each add one branch; and the 74 counts are unioned into the report.
-Only the report rows reach the driver.
+business rules.  ``run_checks`` evaluates a suite as one Spark job:
+
+* the row-level checks of each model (not-null, predicates and the two
+  row-level business rules) are fused into a single aggregate per model;
+* relationship checks count each child column's distinct keys before
+  anti-joining them with the parent's keys, one branch per parent key;
+* the grouped checks (uniqueness, accepted values) and the date-coverage
+  rule each add one branch;
+
+and the 74 counts are unioned into the report.  Only the report rows reach
+the driver.
 """
 
 from __future__ import annotations
@@ -15,7 +19,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -105,7 +109,8 @@ SUITE: tuple[Check, ...] = tuple(
 )
 
 # Checks that can be answered by one pass over the model's rows.
-ROW_LEVEL_TESTS = frozenset({"not_null", "expression_is_true"})
+ROW_LEVEL_TESTS = frozenset({"not_null", "expression_is_true", "approved_after_purchased",
+                             "total_amount"})
 
 REPORT_SCHEMA = T.StructType([
     T.StructField("model", T.StringType(), False),
@@ -140,15 +145,23 @@ def violations(check: Check, models: Mapping[str, DataFrame]) -> DataFrame:
     raise ValueError(f"unknown test {check.test!r}")
 
 
+def _violates(check: Check) -> Column:
+    """True for a row that violates a row-level check (NULL counts as passing)."""
+    if check.test == "not_null":
+        return F.col(check.column_name).isNull()
+    if check.test == "expression_is_true":
+        return ~F.expr(check.predicate)
+    if check.test == "approved_after_purchased":
+        return F.col("approved_at") < F.col("purchased_at")
+    if check.test == "total_amount":
+        return (F.round(F.col("total_amount"), 2) !=
+                F.round(F.col("price") + F.col("freight_value"), 2))
+    raise ValueError(f"{check.test!r} is not a row-level check")
+
+
 def _row_level_counts(model: str, df: DataFrame, group: Sequence[tuple[int, Check]]) -> DataFrame:
     """All row-level checks of one model in a single aggregate, one row each."""
-    counts = []
-    for _, check in group:
-        if check.test == "not_null":
-            bad = F.col(check.column_name).isNull()
-        else:
-            bad = ~F.expr(check.predicate)
-        counts.append(F.count_if(bad))
+    counts = [F.count_if(_violates(check)) for _, check in group]
     agg = df.agg(*[c.alias(f"c{i}") for i, c in enumerate(counts)])
     return _explode_counts(model, agg, group)
 
