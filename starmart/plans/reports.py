@@ -36,6 +36,7 @@ from starmart.operators.ranking import (
     quantile_score,
 )
 from starmart.plans.warehouse import Warehouse
+from starmart.session import ensure_checkpoint_dir
 
 DEC28 = "decimal(28,2)"
 DEC29 = "decimal(29,2)"
@@ -255,6 +256,7 @@ def customer_rfm(wh: Warehouse) -> DataFrame:
     positions come from :func:`global_positions`, which sorts in parallel
     instead of funnelling every person through one task.
     """
+    ensure_checkpoint_dir(wh.stg_orders.sparkSession)
     po = person_orders(wh.stg_orders, wh.dim_customers).where(
         F.col("purchased_at").isNotNull())
     spent = order_totals(wh.fact_sales).select("order_id", "order_total")
@@ -263,7 +265,9 @@ def customer_rfm(wh: Warehouse) -> DataFrame:
                   .agg(F.max(F.to_date("purchased_at")).alias("last_date"),
                        F.countDistinct("order_id").alias("frequency"),
                        F.coalesce(F.sum("order_total"), F.lit(0)).cast(DEC29)
-                       .alias("monetary")))
+                       .alias("monetary"))
+                  .checkpoint(eager=True))
+    # Written once: the latest date and the three rankings all read these rows.
     latest = per_person.agg(F.max("last_date")).first()[0]
     measured = per_person.select(
         "customer_unique_id",
