@@ -29,6 +29,7 @@ from starmart.functions.columns import (
     wall_clock,
 )
 from starmart.operators.components import connected_components, with_component_sizes
+from starmart.operators.dedup import distinct_rows
 from starmart.operators.ranking import (
     exact_median,
     global_positions,
@@ -73,9 +74,12 @@ def person_orders(stg_orders: DataFrame, dim_customers: DataFrame) -> DataFrame:
         people, "customer_id", "inner")
 
 
-def review_rows(order_reviews: DataFrame) -> DataFrame:
-    """Distinct raw review rows: an exact repeat counts once."""
-    return order_reviews.distinct()
+def review_rows(order_reviews: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Distinct raw review rows (an exact repeat counts once), projected onto ``keep``.
+
+    Only row hashes are shuffled for the de-duplication, not the review text.
+    """
+    return distinct_rows(order_reviews, keep)
 
 
 def order_categories(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
@@ -398,8 +402,8 @@ def order_approval_delays(wh: Warehouse) -> DataFrame:
 
 def review_response_times(wh: Warehouse) -> DataFrame:
     """Reviews per creation month with the median and maximum hours to answer."""
-    reviews = review_rows(wh.raw("order_reviews")).select(
-        F.col("review_creation_date"), F.col("review_answer_timestamp"))
+    reviews = review_rows(wh.raw("order_reviews"),
+                          ["review_creation_date", "review_answer_timestamp"])
     timed = reviews.select(wall_clock("review_creation_date").alias("created_at"),
                            wall_clock("review_answer_timestamp").alias("answered_at")) \
         .where(F.col("created_at").isNotNull() & F.col("answered_at").isNotNull()) \
@@ -414,7 +418,7 @@ def review_response_times(wh: Warehouse) -> DataFrame:
 
 def review_scores_by_category(wh: Warehouse) -> DataFrame:
     """Average review score and low-score share per English category."""
-    reviews = (review_rows(wh.raw("order_reviews"))
+    reviews = (review_rows(wh.raw("order_reviews"), ["order_id", "review_score"])
                .where(F.col("review_score").isNotNull())
                .groupBy("order_id", "review_score").agg(F.count(F.lit(1)).alias("n")))
     cats = order_categories(wh.fact_sales, wh.dim_products)
@@ -438,7 +442,7 @@ def seller_scorecard(wh: Warehouse) -> DataFrame:
     sales = fact.groupBy("seller_id").agg(F.countDistinct("order_id").alias("n_orders"),
                                           F.sum("price").cast(DEC28).alias("revenue"))
     served = fact.select("seller_id", "order_id").distinct()
-    per_order_reviews = (review_rows(wh.raw("order_reviews"))
+    per_order_reviews = (review_rows(wh.raw("order_reviews"), ["order_id", "review_score"])
                          .groupBy("order_id")
                          .agg(F.count(F.lit(1)).alias("r_n"),
                               F.count("review_score").alias("r_scored"),
