@@ -47,3 +47,16 @@ def test_seller_buyer_components_match_union_find(spark):
              for r in fact.join(people, "customer_id").collect()
              if r.customer_unique_id is not None and r.seller_id is not None]
     assert got == _union_find(pairs)
+
+
+def test_random_graph_with_a_hot_node(spark):
+    import random
+    rng = random.Random(11)
+    people = [f"p:{i:04d}" for i in range(600)]
+    sellers = [f"s:{i:03d}" for i in range(40)]
+    pairs = [(p, "s:hot") for p in people[:200]]
+    pairs += [(rng.choice(people), rng.choice(sellers)) for _ in range(500)]
+    edges = spark.createDataFrame(pairs, "src string, dst string")
+    got = {r.node: (r.component, r.size)
+           for r in with_component_sizes(connected_components(edges)).collect()}
+    assert got == _union_find(pairs)
