@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.storage import stored
 from starmart.llm.suffix_array import equal_to_previous, suffix_order
 from starmart.llm.words import grouped, mix, slices, utf8
 
@@ -98,6 +99,21 @@ def _fragments(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.n
     return least[starts], row[starts], starts, ends - starts
 
 
+_CODEC = pa.Codec("zstd", compression_level=3)
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """Compressed with the first bytes of all values first, then the second ones, and so on."""
+    planes = values.view(np.uint8).reshape(len(values), values.dtype.itemsize).T
+    return _CODEC.compress(planes.tobytes(), asbytes=True)
+
+
+def _unpacked(packed: bytes, count: int, dtype: str) -> np.ndarray:
+    width = np.dtype(dtype).itemsize
+    planes = np.frombuffer(_CODEC.decompress(packed, count * width), dtype=np.uint8).reshape(width, count)
+    return np.ascontiguousarray(planes.T).reshape(-1).view(dtype)
+
+
 def _sender(length: int, shards: int):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, list[list[np.ndarray]]] = {}
@@ -106,7 +122,7 @@ def _sender(length: int, shards: int):
         def sent() -> Iterator[pa.RecordBatch]:
             for shard, parts in held.items():
                 text, *columns = (np.concatenate(x) for x in zip(*parts))
-                packed = [pa.compress(x.tobytes(), "zstd", asbytes=True) for x in (text, *columns)]
+                packed = [_packed(x) for x in (text, *columns)]
                 values = [shard, len(columns[0]), packed[0], len(text), *packed[1:]]
                 yield pa.RecordBatch.from_arrays([pa.array([v]) for v in values], names=_NAMES)
             held.clear()
@@ -139,10 +155,9 @@ def _received(group: pa.Table) -> list[np.ndarray]:
     """Text, anchor, doc_id, text_key, start and length of all fragments of a shard."""
     parts = []
     for r in group.to_pylist():
-        sizes = [r["text_bytes"], *(r["fragments"] * np.dtype(t).itemsize for t in _TYPES)]
-        names = ["text", "anchor", "doc_id", "text_key", "start", "length"]
-        parts.append([np.frombuffer(pa.decompress(r[n], s, "zstd"), dtype=t)
-                      for n, s, t in zip(names, sizes, ["u1", *_TYPES])])
+        names = ["anchor", "doc_id", "text_key", "start", "length"]
+        parts.append([_unpacked(r["text"], r["text_bytes"], "u1"),
+                      *(_unpacked(r[n], r["fragments"], t) for n, t in zip(names, _TYPES))])
     return [np.concatenate(x) for x in zip(*parts)]
 
 
@@ -200,8 +215,8 @@ def _repeated(chosen: np.ndarray, which: np.ndarray, earliest: np.ndarray, sizes
     ends = np.flatnonzero(gone & (np.append(edge[1:], True) | ~np.append(gone[1:], False)))
     owner = chosen[fragment[begins]]
     return pa.RecordBatch.from_arrays(
-        [pa.array(x) for x in (doc_id[owner], text_key[owner], start[owner] + within[begins],
-                               start[owner] + within[ends] + length)],
+        [pa.array(doc_id[owner]), pa.array(text_key[owner]), pa.array(start[owner] + within[begins], pa.int32()),
+         pa.array(start[owner] + within[ends] + length, pa.int32())],
         names=["doc_id", "text_key", "begin", "end"])
 
 
@@ -209,12 +224,12 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
         data, offsets = utf8(batch.column("text"))
         rows = []
-        for row, ranges in enumerate(batch.column("ranges")):
+        for row, (begins, ends) in enumerate(zip(batch.column("begins"), batch.column("ends"))):
             text = data[offsets[row]:offsets[row + 1]]
             change = np.zeros(len(text) + 1, dtype=np.int64)
-            if ranges.is_valid:
-                np.add.at(change, ranges.values.field("begin").to_numpy(), 1)
-                np.add.at(change, ranges.values.field("end").to_numpy(), -1)
+            if begins.is_valid:
+                np.add.at(change, begins.values.to_numpy(), 1)
+                np.add.at(change, ends.values.to_numpy(), -1)
             gone = np.cumsum(change[:-1]) > 0
             spans = int(np.count_nonzero(gone[1:] & ~gone[:-1])) + int(gone[:1].sum())
             rows.append((len(text), int(gone.sum()), spans, text[~gone].tobytes()))
@@ -235,7 +250,11 @@ def remove_repeated_substrings(documents: DataFrame, length: int = LENGTH) -> Da
     """
     if not 2 * _GRAM <= length <= 256:
         raise ValueError(f"length must be {2 * _GRAM} to 256")
-    texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    # Only where a doc_id repeats does it take more than the id to tell texts apart.
+    repeated = stored(documents.groupBy("doc_id").count().where("count > 1")
+                      .select("doc_id", F.lit(True).alias("repeated")))
+    texts = documents.select("doc_id", "text").join(repeated, "doc_id", "left").select(
+        "doc_id", "text", F.when(F.col("repeated"), F.xxhash64("text")).otherwise(0).alias("text_key"))
     searched = texts.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= length))
     size = searched.agg(F.sum(F.octet_length("text").cast("bigint"))).first()[0] or 0
     shards = 1 + size // SHARD_BYTES
@@ -243,7 +262,8 @@ def remove_repeated_substrings(documents: DataFrame, length: int = LENGTH) -> Da
         "shard bigint, fragments bigint, text binary, text_bytes bigint, anchor binary, doc_id binary, "
         "text_key binary, start binary, length binary"))
     ranges = (sent.repartition(shards, "shard").sortWithinPartitions("shard")
-              .mapInArrow(_finder(length), "doc_id bigint, text_key bigint, begin bigint, end bigint")
-              .groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("begin", "end")).alias("ranges")))
+              .mapInArrow(_finder(length), "doc_id bigint, text_key bigint, begin int, end int")
+              .groupBy("doc_id", "text_key").agg(F.collect_list("begin").alias("begins"),
+                                                 F.collect_list("end").alias("ends")))
     return texts.join(ranges, ["doc_id", "text_key"], "left").mapInArrow(
         _cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
