@@ -52,7 +52,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     documents = _table(spark, folder, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     labels = _table(spark, folder, "labels").where(~held_out).select("doc_id", "toxic")
-    model = toxicity.train(documents.join(labels, "doc_id"))
+    model = toxicity.train(documents, labels)
     return toxicity.score_toxicity(documents, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),
         "toxic_sentences")

@@ -131,10 +131,12 @@ def fit(hashes: list[np.ndarray], sentences: list[np.ndarray], toxic: np.ndarray
     return Model(known, weights[:-1], bias)
 
 
-def train(labelled: DataFrame, max_documents: int = MAX_TRAINING_DOCUMENTS) -> Model:
-    """Fit the model on rows (doc_id, text, toxic); rows without a label are left out."""
-    chosen = (labelled.where("toxic is not null").select("doc_id", "text", F.col("toxic").cast("int"))
+def train(documents: DataFrame, labels: DataFrame, max_documents: int = MAX_TRAINING_DOCUMENTS) -> Model:
+    """Fit the model on ``labels`` (doc_id, toxic); rows without a label are left out."""
+    sample = (labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("int"))
               .orderBy(F.xxhash64("doc_id", F.lit(11)), "doc_id").limit(max_documents))
+    # At most max_documents small rows, so the texts stay where they are.
+    chosen = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     rows = chosen.mapInArrow(_features, "toxic int, words binary, sentences binary").collect()
     return fit([np.frombuffer(r["words"], dtype=np.uint32) for r in rows],
                [np.frombuffer(r["sentences"], dtype=np.uint32).astype(np.int64) for r in rows],
