@@ -25,6 +25,7 @@ MAX_TRAINING_DOCUMENTS = 20_000
 MIN_DOCUMENTS = 5  # a word must occur in so many training documents
 MIN_DEVIATIONS = 4.0  # and in toxic ones more often than chance, by so many standard deviations
 EPOCHS = 20
+MIN_STEPS = 600  # small samples are gone through more often
 _BATCH = 256
 _ENDS_SENTENCE = np.isin(np.arange(256), np.frombuffer(b".!?\n", dtype=np.uint8))
 
@@ -105,8 +106,9 @@ def fit(hashes: list[np.ndarray], sentences: list[np.ndarray], toxic: np.ndarray
     weights, bias = np.zeros(len(known) + 1), float(np.log(-np.log1p(-share) / mean_sentences))
     squares, bias_squares = np.full(len(weights), 1e-6), 1e-6
     order = np.random.default_rng(7)
-    for epoch in range(EPOCHS):
-        rate = 0.3 / (1 + epoch / 3)
+    epochs = max(EPOCHS, MIN_STEPS * _BATCH // len(full))
+    for epoch in range(epochs):
+        rate = 0.3 / (1 + 7 * epoch / epochs)
         shuffled = order.permutation(full)
         for start in range(0, len(shuffled), _BATCH):
             chosen = shuffled[start:start + _BATCH]

@@ -118,7 +118,7 @@ def shingles(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     h, first = found.hash, found.first
     counts = np.diff(first)
     rolled = np.zeros(len(h), dtype=np.uint64)
-    for k in range(size):
+    for k in range(min(size, len(h))):
         rolled[:len(h) - k] = mix(rolled[:len(h) - k] ^ h[k:], k + 1)
     many = np.where(counts >= size, counts - size + 1, np.minimum(counts, 1))
     bounds = np.concatenate([[0], np.cumsum(many)])
