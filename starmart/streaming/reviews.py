@@ -5,7 +5,8 @@ table each time.  Instead each micro-batch is reduced to one row per
 review_id (the staging rule: latest creation date, an undated row counting
 as the latest) and written, by itself, to its own folder of pending
 changes.  A replayed batch overwrites its own folder, so restarts neither
-lose nor double updates.
+lose nor double updates.  Folders and progress are kept per stream, since a
+stream with a new checkpoint numbers its batches from 0 again.
 
 ``compact`` folds the pending batches into the table in one pass: per
 review_id the stored row is replaced only by a row with a later creation
@@ -18,6 +19,8 @@ catalog updates is harmless.  ``current_reviews`` gives the up-to-date view
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +36,7 @@ from starmart.sources.publish import (
 )
 from starmart.streaming.sources import csv_stream, run_to_completion
 
-MARKER = "compacted_through"
+MARKER = "compacted_through."
 
 
 def _newer_first() -> list:
@@ -44,25 +47,36 @@ def changes_location(spark: SparkSession, database: str, table: str) -> str:
     return f"{database_location(spark, database)}/_changes/{table}"
 
 
+def _stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gave the stream when it first used this checkpoint."""
+    text = spark.read.text(f"{checkpoint}/metadata").first()[0]
+    return json.loads(text)["id"]
+
+
+def _progress(spark: SparkSession, database: str, table: str) -> dict[str, int]:
+    """The last batch of each stream that is part of the table."""
+    if not table_exists(spark, database, table):
+        return {}
+    rows = spark.sql(f"SHOW TBLPROPERTIES {qualified(database, table)}").collect()
+    return {r.key.removeprefix(MARKER): int(r.value) for r in rows if r.key.startswith(MARKER)}
+
+
 def _pending(spark: SparkSession, database: str, table: str) -> DataFrame | None:
     location = changes_location(spark, database, table)
     path, fs = hadoop_path(spark, location)
-    if not fs.exists(path) or not any(s.getPath().getName().startswith("batch_id=")
+    if not fs.exists(path) or not any(s.getPath().getName().startswith("stream_id=")
                                       for s in fs.listStatus(path)):
         return None
-    done = -1
-    if table_exists(spark, database, table):
-        props = {r.key: r.value for r in
-                 spark.sql(f"SHOW TBLPROPERTIES {qualified(database, table)}").collect()}
-        done = int(props.get(MARKER, -1))
-    changes = spark.read.parquet(location).where(F.col("batch_id") > done)
+    changes = spark.read.parquet(location)
+    for stream, done in _progress(spark, database, table).items():
+        changes = changes.where((F.col("stream_id") != stream) | (F.col("batch_id") > done))
     return changes
 
 
 def _fold(current: DataFrame | None, pending: DataFrame) -> DataFrame:
     # Among pending rows the earlier batch wins a tie, as if applied in order.
-    newest = latest_per_key(pending, ["review_id"], [*_newer_first(), F.col("batch_id").asc()])
-    newest = newest.drop("batch_id")
+    newest = latest_per_key(pending, ["review_id"], [*_newer_first(), F.col("batch_id").asc(), F.col("stream_id").asc()])
+    newest = newest.drop("batch_id", "stream_id")
     if current is None:
         return newest
     return merge_latest(current, newest, ["review_id"], _newer_first())
@@ -83,14 +97,15 @@ def compact(spark: SparkSession, table: str, database: str) -> None:
     pending = _pending(spark, database, table)
     if pending is None:
         return
-    through = pending.agg(F.max("batch_id")).first()[0]
-    if through is None:
+    rows = pending.groupBy("stream_id").agg(F.max("batch_id").alias("through")).collect()
+    if not rows:
         return
+    progress = _progress(spark, database, table) | {r.stream_id: r.through for r in rows}
     current = (spark.table(qualified(database, table))
                if table_exists(spark, database, table) else None)
     publish_table(_fold(current, pending), table, database)
-    spark.sql(f"ALTER TABLE {qualified(database, table)} "
-              f"SET TBLPROPERTIES ('{MARKER}' = '{int(through)}')")
+    markers = ", ".join(f"'{MARKER}{stream}' = '{int(batch)}'" for stream, batch in progress.items())
+    spark.sql(f"ALTER TABLE {qualified(database, table)} SET TBLPROPERTIES ({markers})")
 
 
 def upsert_review_stream(spark: SparkSession, reviews_folder: str, table: str, database: str,
@@ -108,7 +123,8 @@ def upsert_review_stream(spark: SparkSession, reviews_folder: str, table: str, d
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         latest = staging.stg_reviews(batch)
-        latest.write.mode("overwrite").parquet(f"{location}/batch_id={batch_id}")
+        latest.write.mode("overwrite").parquet(
+            f"{location}/stream_id={_stream_id(spark, checkpoint)}/batch_id={batch_id}")
         if compact_every and (batch_id + 1) % compact_every == 0:
             compact(spark, table, database)
 
