@@ -21,15 +21,17 @@ def merge_fact_rows(spark: SparkSession, new_rows: DataFrame, table: str, databa
     """Merge new fact rows into ``database.table`` by sales_key.
 
     Both the stored and the new rows carry ``position``, the load position
-    of the item row they come from.  Per non-NULL sales_key the row with the
-    latest position wins, so a new row replaces the stored one and repeated
-    keys collapse to their last row; rows with a NULL key are all kept.
+    of the item row they come from.  Per non-NULL sales_key a new row replaces
+    the stored one, whatever their positions: each export may count from 0.
+    Among new rows, and among stored ones, the latest position wins; rows with
+    a NULL key are all kept.
     """
     current = spark.table(qualified(database, table))
-    both = current.unionByName(new_rows.select(*current.columns))
+    both = (current.withColumn("__new", F.lit(0))
+            .unionByName(new_rows.select(*current.columns).withColumn("__new", F.lit(1))))
     keyed = latest_per_key(both.where(F.col(FACT_KEY).isNotNull()), [FACT_KEY],
-                           [F.col(position).desc()])
-    merged = keyed.unionByName(both.where(F.col(FACT_KEY).isNull()))
+                           [F.col("__new").desc(), F.col(position).desc()])
+    merged = keyed.unionByName(both.where(F.col(FACT_KEY).isNull())).drop("__new")
     return publish_table(merged, table, database)
 
 
