@@ -9,17 +9,10 @@ from __future__ import annotations
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-RAW_TABLES = ("customers", "shop_orders", "order_items", "order_payments", "order_reviews",
-              "products", "sellers", "geolocation", "category_translation")
-
-
-def data_dir(name: str) -> str:
-    root = os.environ["TEST_DATA_DIR"]
-    return os.path.join(root, name)
+from raw_tables import data_dir
 
 
 @pytest.fixture(scope="session")
@@ -53,11 +46,3 @@ def sf0001() -> str:
 @pytest.fixture()
 def scratch_dir() -> str:
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
-
-
-def duck_over(folder: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with the raw tables of ``folder`` as views."""
-    con = duckdb.connect()
-    for t in RAW_TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
-    return con

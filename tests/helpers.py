@@ -6,7 +6,7 @@ import datetime as dt
 import decimal
 import math
 
-from conftest import duck_over
+from raw_tables import duck_over
 from starmart.plans.reference_sql import reference_sql
 
 

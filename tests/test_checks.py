@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from conftest import data_dir
+from raw_tables import data_dir
 from helpers import assert_matches_reference
 
 from starmart import jobs

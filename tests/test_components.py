@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import data_dir
+from raw_tables import data_dir
 
 from starmart import jobs
 from starmart.operators.components import connected_components, with_component_sizes

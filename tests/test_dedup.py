@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import data_dir
+from raw_tables import data_dir
 
 from starmart.operators.dedup import distinct_rows
 from starmart.plans.warehouse import Warehouse

@@ -6,7 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from conftest import data_dir
+from raw_tables import data_dir
 from helpers import assert_same_rows
 
 from starmart.plans import marts, staging

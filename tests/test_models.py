@@ -4,7 +4,7 @@ the odd tables (nulls, repeated rows, repeated keys)."""
 from __future__ import annotations
 
 import pytest
-from conftest import data_dir
+from raw_tables import data_dir
 from helpers import assert_matches_reference
 
 from starmart.plans.warehouse import MART_MODELS, STAGING_MODELS, Warehouse

@@ -6,7 +6,7 @@ from __future__ import annotations
 import contextlib
 import io
 
-from conftest import data_dir
+from raw_tables import data_dir
 from helpers import assert_same_rows
 
 from starmart import jobs

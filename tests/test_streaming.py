@@ -7,6 +7,7 @@ import uuid
 
 import pytest
 
+from starmart.session import unique_name
 from starmart.sources.publish import qualified
 from starmart.streaming.daily import count_orders_per_day
 from starmart.streaming.ingest import ingest_files
@@ -161,3 +162,37 @@ def test_daily_counts_survive_a_crash_inside_a_batch(spark, scratch_dir, monkeyp
     module.count_orders_per_day(spark, landing, "daily", db, cp, max_files_per_trigger=1)
     got = {str(r.purchase_date): r.n_orders for r in spark.table(qualified(db, "daily")).collect()}
     assert got == {"2018-01-01": 2, "2018-01-02": 1}
+
+
+def test_reviews_of_a_stream_with_a_new_checkpoint_are_kept(spark, scratch_dir):
+    from starmart.streaming.reviews import upsert_review_stream
+    db = unique_name("reviews_")
+    # Made-up reviews for the test.
+    for k, rid in enumerate(("a", "b")):
+        landing = f"{scratch_dir}/landing{k}"
+        os.makedirs(landing)
+        _land(landing, "1.csv", REVIEWS_HEADER + _review(rid, "o1", "2018-01-01 00:00:00", rid), 0)
+        upsert_review_stream(spark, landing, "reviews", db, f"{scratch_dir}/checkpoint{k}")
+    assert {r.review_id for r in spark.table(qualified(db, "reviews")).collect()} == {"a", "b"}
+
+
+def test_ingest_refuses_a_table_with_another_folder(spark, scratch_dir):
+    from starmart.sources.publish import publish_table
+    from starmart.streaming.ingest import ingest_files
+    db = unique_name("ingest_")
+    spark.sql(f"CREATE DATABASE {db}")
+    publish_table(spark.range(1), "order_items", db)
+    with pytest.raises(ValueError, match="order_items"):
+        ingest_files(spark, scratch_dir, "order_items", f"{scratch_dir}/table", f"{scratch_dir}/checkpoint", db)
+
+
+def test_new_fact_rows_replace_stored_ones_whatever_their_position(spark):
+    from starmart.plans.incremental import merge_fact_rows
+    from starmart.sources.publish import publish_table
+    db = unique_name("merge_")
+    spark.sql(f"CREATE DATABASE {db}")
+    schema = "sales_key string, price double, position bigint"
+    publish_table(spark.createDataFrame([("k", 1.0, 7), ("k", 2.0, 9), ("m", 3.0, 8)], schema), "fact", db)
+    merge_fact_rows(spark, spark.createDataFrame([("k", 5.0, 0)], schema), "fact", db, "position")
+    rows = spark.table(qualified(db, "fact")).select("sales_key", "price").collect()
+    assert sorted(map(tuple, rows)) == [("k", 5.0), ("m", 3.0)]
