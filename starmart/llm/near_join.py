@@ -3,9 +3,11 @@
 1. Every text becomes its set of hashed n-grams.  Texts with equal sets fall
    into one class by grouped aggregation, so thousands of exact copies cost one
    row from here on.
-2. Classes that agree in one of several min-hash keys share a bucket.  The
-   number of keys follows from the threshold: a pair at exactly the threshold
-   shares no bucket with a probability of ``MISS`` at most.
+2. Classes that agree in one of several keys share a bucket.  A key joins
+   ``KEY_HASHES`` min-hashes, so that texts with few n-grams in common rarely
+   meet however large the corpus is.  The number of keys follows from the
+   threshold: a pair at exactly the threshold shares no bucket with a
+   probability of ``MISS`` at most.
 3. In a bucket the sets become leaves of a tree whose nodes hold the OR of the
    token bitmaps below them and the range of set sizes.  Two nodes are compared
    only if the largest overlap that bitmaps and sizes allow could still reach
@@ -34,6 +36,7 @@ from starmart.llm.words import grouped, mix, shingles, slices, utf8, words
 from starmart.operators.components import connected_components
 
 MISS = 1e-8
+KEY_HASHES = 3
 BUCKET_SHINGLES = 2_000_000
 _LEAF = 32
 _FAN_OUT = 8
@@ -58,8 +61,9 @@ def _sketcher(size: int, n_keys: int):
                 starts = np.concatenate([[0], np.cumsum(counts[full])[:-1]])
                 for k in range(2):
                     prints[k, full] = np.add.reduceat(mix(joined, 7 + k), starts)
-                for k in range(n_keys):
-                    keys[:, k] = mix(np.minimum.reduceat(mix(joined, 100 + k), starts), k)
+                for k in range(n_keys * KEY_HASHES):
+                    key = keys[:, k // KEY_HASHES]
+                    key[:] = mix(key ^ np.minimum.reduceat(mix(joined, 100 + k), starts), k)
             offsets = np.concatenate([[0], np.cumsum(np.where(counts > 0, n_keys, 0))])
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array(counts),
@@ -189,7 +193,8 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
     if not 1 <= percent <= 100 or shingle_words < 1:
         raise ValueError("percent must be 1 to 100 and shingle_words at least 1")
     texts = documents.select("doc_id", "text")
-    n_keys = max(1, math.ceil(math.log(MISS) / math.log(1 - percent / 100))) if percent < 100 else 1
+    agree = (percent / 100) ** KEY_HASHES
+    n_keys = math.ceil(math.log(MISS) / math.log(1 - agree)) if percent < 100 else 1
     sketches = stored(texts.mapInArrow(
         _sketcher(shingle_words, n_keys),
         "doc_id bigint, n_shingles bigint, print_1 bigint, print_2 bigint, keys array<bigint>"))
