@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 # Two-place money as stored in the models; overflow at 10^16 is an error.
 MONEY_TYPE = "decimal(18,2)"
+# A wall-clock time, yyyy-MM-dd HH:mm:ss, with nothing before or after it. No braces:
+# the pattern goes into SQL text that is formatted once more.
+WALL_CLOCK_FORM = r"^\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -24,21 +27,23 @@ def _sql_literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def strict_cast_sql(expr: str, target: str, what: str) -> str:
+def strict_cast_sql(expr: str, target: str, what: str, form: str | None = None) -> str:
     """SQL cast that fails the query, whatever the ANSI setting, on bad input.
 
     ``try_cast`` yields NULL for input that does not convert; a NULL from a
     non-NULL input is turned into an error so that bad values never become
-    silent NULLs.
+    silent NULLs.  Text that does not match the pattern ``form`` is bad input too.
     """
-    return (f"CASE WHEN {expr} IS NOT NULL AND try_cast({expr} AS {target}) IS NULL "
-            f"THEN raise_error(concat({_sql_literal(what + ': ')}, CAST({expr} AS STRING))) "
-            f"ELSE try_cast({expr} AS {target}) END")
+    converted = f"try_cast({expr} AS {target})"
+    if form:
+        converted = f"CASE WHEN {expr} RLIKE {_sql_literal(form)} THEN {converted} END"
+    return (f"coalesce({converted}, CASE WHEN {expr} IS NOT NULL "
+            f"THEN raise_error(concat({_sql_literal(what + ': ')}, CAST({expr} AS STRING))) END)")
 
 
 def wall_clock_sql(expr: str) -> str:
     """Text ``yyyy-MM-dd HH:mm:ss`` read as a zone-less timestamp, in SQL."""
-    return strict_cast_sql(expr, "TIMESTAMP_NTZ", "not a wall-clock time")
+    return strict_cast_sql(expr, "TIMESTAMP_NTZ", "not a wall-clock time", WALL_CLOCK_FORM)
 
 
 def money_sql(expr: str) -> str:
@@ -50,18 +55,19 @@ def money_sql(expr: str) -> str:
     return strict_cast_sql(expr, MONEY_TYPE.upper(), "amount does not fit decimal(18,2)")
 
 
-def strict_cast(c: str | Column, target: str, what: str) -> Column:
+def strict_cast(c: str | Column, target: str, what: str, form: str | None = None) -> Column:
     """Column version of :func:`strict_cast_sql`."""
     col = _col(c)
     converted = col.try_cast(target)
-    return (F.when(col.isNotNull() & converted.isNull(),
-                   F.raise_error(F.concat(F.lit(what + ": "), col.cast("string"))))
-            .otherwise(converted))
+    if form:
+        converted = F.when(col.rlike(form), converted)
+    error = F.raise_error(F.concat(F.lit(what + ": "), col.cast("string")))
+    return F.coalesce(converted, F.when(col.isNotNull(), error))
 
 
 def wall_clock(c: str | Column) -> Column:
     """Text read as a zone-less wall-clock timestamp; bad text is an error."""
-    return strict_cast(c, "timestamp_ntz", "not a wall-clock time")
+    return strict_cast(c, "timestamp_ntz", "not a wall-clock time", WALL_CLOCK_FORM)
 
 
 def money(c: str | Column) -> Column:

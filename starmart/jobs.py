@@ -13,8 +13,9 @@ from starmart.operators import checks as C
 from starmart.plans import models
 from starmart.plans import refresh as refresh_plan
 from starmart.plans import reports
-from starmart.plans.suite import ORDER_STATUSES, run_checks
+from starmart.plans.suite import ORDER_STATUSES, failing_rows, run_checks
 from starmart.plans.warehouse import MART_MODELS, STAGING_MODELS, Warehouse
+from starmart.session import ensure_checkpoint_dir
 from starmart.sources.publish import attach_table, publish_table
 from starmart.sources.schemas import RAW_TABLES
 
@@ -157,9 +158,21 @@ def suite_models(wh: Warehouse) -> dict[str, DataFrame]:
     return {name: wh.model(name) for name in STAGING_MODELS + MART_MODELS}
 
 
+def _built_once(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The suite's models; those that join or de-duplicate are built once for all checks."""
+    models = suite_models(_wh(spark, folder))
+    ensure_checkpoint_dir(spark)
+    return models | {name: models[name].checkpoint() for name in ("fact_sales", "dim_date")}
+
+
 def check_suite(spark: SparkSession, folder: str) -> DataFrame:
     """The 74-check report over the models built from the raw exports."""
-    return run_checks(spark, suite_models(_wh(spark, folder)))
+    return run_checks(spark, _built_once(spark, folder))
+
+
+def check_failing_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that fail a check of the suite, with the check and the row's key."""
+    return failing_rows(spark, _built_once(spark, folder))
 
 # Reports.
 

@@ -54,27 +54,19 @@ def _same(x: DataFrame, y: DataFrame) -> bool:
     return joined.where(F.col("__x").isNull() | F.col("__y").isNull()).isEmpty()
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 200) -> DataFrame:
-    """(node, component) for every node on an edge; component = smallest node.
-
-    Raises if the edges have not converged after ``max_rounds`` rounds
-    (which would take a graph far beyond any realistic size).
-    """
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """(node, component) for every node on an edge; component = smallest node."""
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     a, b = F.col(src), F.col(dst)
     current = (edges.where(a.isNotNull() & b.isNotNull() & (a != b))
                .select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
                .distinct().checkpoint(eager=True))
-    for _ in range(max_rounds):
+    converged = False
+    while not converged:
         nxt = _small_star(_large_star(current)).checkpoint(eager=True)
-        if _same(nxt, current):
-            current = nxt
-            break
+        converged = _same(nxt, current)
         current = nxt
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     leaves = current.select(F.col("a").alias("node"), F.col("b").alias("component"))
     centres = current.select(F.col("b").alias("node"), F.col("b").alias("component"))
     return leaves.unionByName(centres).groupBy("node").agg(F.min("component").alias("component"))

@@ -23,7 +23,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.columns import days_between, haversine_km, hours_between
+from starmart.functions.columns import days_between, hours_between
 from starmart.plans.reports import order_delivery_times
 from starmart.plans.warehouse import Warehouse
 from starmart.session import ensure_checkpoint_dir
@@ -35,21 +35,13 @@ def in_holdout() -> Column:
 
 
 def _item_features(wh: Warehouse) -> DataFrame:
-    """Per order: item counts, money, product sizes and the main seller's place."""
+    """Per order: item counts, money, product sizes and the main seller."""
     products = wh.stg_products.select(
         "product_id", "weight_g",
         (F.col("length_cm") * F.col("height_cm") * F.col("width_cm")).alias("volume"),
-        "photos_quantity", "description_length")
-    sellers = wh.dim_sellers.select("seller_id", F.col("seller_state"),
-                                    F.col("zip_code_prefix").alias("seller_zip"))
-    geo = wh.dim_geography.select("zip_code_prefix", "latitude", "longitude")
-    seller_geo = sellers.join(geo, sellers["seller_zip"] == geo["zip_code_prefix"], "left") \
-        .select("seller_id", "seller_state", "seller_zip",
-                F.col("latitude").alias("s_lat"), F.col("longitude").alias("s_lng"))
-    items = (wh.stg_order_items.select("order_id", "product_id", "seller_id", "price",
-                                       "freight_value", "shipping_limit_date")
-             .join(products, "product_id", "left")
-             .join(seller_geo, "seller_id", "left"))
+        "photos_quantity")
+    items = (wh.stg_order_items.select("order_id", "product_id", "seller_id", "price", "freight_value")
+             .join(products, "product_id", "left"))
     return items.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("n_items"),
         F.countDistinct("seller_id").alias("n_sellers"),
@@ -58,40 +50,33 @@ def _item_features(wh: Warehouse) -> DataFrame:
         F.sum("weight_g").alias("weight"),
         F.max("volume").alias("max_volume"),
         F.avg("photos_quantity").alias("photos"),
-        F.min("shipping_limit_date").alias("first_shipping_limit"),
-        F.min(F.struct("seller_id", "seller_state", "seller_zip", "s_lat", "s_lng"))
-        .alias("main_seller"))
+        F.min("seller_id").alias("main_seller"))
 
 
 def _order_features(wh: Warehouse) -> DataFrame:
-    """Purchase-time features of every order."""
-    customers = wh.dim_customers.select("customer_id", "customer_state",
-                                        F.col("zip_code_prefix").alias("customer_zip"))
-    geo = wh.dim_geography.select(F.col("zip_code_prefix").alias("customer_zip"),
-                                  F.col("latitude").alias("c_lat"),
-                                  F.col("longitude").alias("c_lng"))
-    orders = (wh.stg_orders.join(customers, "customer_id", "left")
-              .join(geo, "customer_zip", "left")
-              .join(_item_features(wh), "order_id", "left"))
+    """Features of every order from its own row, its items and their products."""
     p = F.col("purchased_at")
-    return orders.select(
-        "order_id", "order_status", "customer_state",
-        F.col("main_seller.seller_state").alias("seller_state"),
+    return wh.stg_orders.join(_item_features(wh), "order_id", "left").select(
+        "order_id", "customer_id", "main_seller", "order_status",
         F.datediff(F.to_date("estimated_delivery_at"), F.to_date(p)).alias("lead_days"),
         F.month(p).alias("month"), F.dayofweek(p).alias("weekday"), F.hour(p).alias("hour"),
         F.unix_date(F.to_date(p)).alias("day_number"),
-        F.col("customer_zip").cast("double").alias("customer_zip"),
-        F.col("main_seller.seller_zip").cast("double").alias("seller_zip"),
-        haversine_km(F.col("main_seller.s_lat"), F.col("main_seller.s_lng"),
-                     F.col("c_lat"), F.col("c_lng")).alias("distance_km"),
-        days_between("first_shipping_limit", p).alias("handling_days"),
         "n_items", "n_sellers", "items_price", "items_freight", "weight", "max_volume", "photos",
         "approved_at", "delivered_to_carrier_at", "delivered_to_customer_at",
         "estimated_delivery_at", "purchased_at")
 
 
-PURCHASE_FEATURES = ["lead_days", "month", "weekday", "hour", "day_number", "customer_zip",
-                     "seller_zip", "distance_km", "handling_days", "n_items", "n_sellers",
+def _with_places(wh: Warehouse, orders: DataFrame) -> DataFrame:
+    """Add state and zip prefix of each order's customer and main seller."""
+    zip_code = F.min("zip_code_prefix").cast("double")
+    customers = wh.dim_customers.groupBy("customer_id").agg(
+        F.min("customer_state").alias("customer_state"), zip_code.alias("customer_zip"))
+    sellers = wh.dim_sellers.groupBy(F.col("seller_id").alias("main_seller")).agg(
+        F.min("seller_state").alias("seller_state"), zip_code.alias("seller_zip"))
+    return orders.join(customers, "customer_id", "left").join(sellers, "main_seller", "left")
+
+
+PURCHASE_FEATURES = ["lead_days", "month", "weekday", "hour", "day_number", "n_items", "n_sellers",
                      "items_price", "items_freight", "weight", "max_volume", "photos"]
 
 
@@ -122,8 +107,8 @@ def _fit_and_score(examples: DataFrame, label: str, numeric: list[str], categori
 def late_delivery_scores(wh: Warehouse) -> DataFrame:
     """p_late for every delivered order, from purchase-time facts only."""
     outcome = order_delivery_times(wh.stg_orders).select("order_id", "is_late")
-    examples = outcome.join(_order_features(wh), "order_id", "left")
-    scored = _fit_and_score(examples, "is_late", PURCHASE_FEATURES,
+    examples = outcome.join(_with_places(wh, _order_features(wh)), "order_id", "left")
+    scored = _fit_and_score(examples, "is_late", [*PURCHASE_FEATURES, "customer_zip", "seller_zip"],
                             ["customer_state", "seller_state"])
     return scored.select("order_id", F.col("p").alias("p_late"), in_holdout().alias("in_holdout"))
 
@@ -144,7 +129,6 @@ def low_review_scores(wh: Warehouse) -> DataFrame:
         "low", (F.col("review_score") <= 2).cast("double"))
     numeric = PURCHASE_FEATURES + ["days_vs_estimate", "delivery_days", "approval_hours",
                                    "carrier_days", "delivered"]
-    scored = _fit_and_score(examples, "low", numeric,
-                            ["customer_state", "seller_state", "order_status"])
+    scored = _fit_and_score(examples, "low", numeric, ["order_status"])
     return scored.select("order_id", "review_score", F.col("p").alias("p_low"),
                          in_holdout().alias("in_holdout"))

@@ -104,7 +104,7 @@ def refresh(spark: SparkSession, csv_dir: str, raw_db: str = RAW_DB,
 
     Returns the check report (model, test, column_name, failures, status).
     """
-    load_files(spark, csv_dir, raw_db)
+    load_files(spark, csv_dir, raw_db, keep_empty=True)
     sdb = publish_staging(spark, raw_db, staging_db)
     adb = publish_marts(spark, raw_db, sdb, analytics_db)
     return run_checks(spark, published_models(spark, sdb, adb),

@@ -45,8 +45,11 @@ DEC38 = "decimal(38,2)"
 
 
 # Building blocks shared by several reports.
-def order_delivery_times(stg_orders: DataFrame) -> DataFrame:
-    """Per delivered order: days to deliver, days against the estimate, lateness."""
+def order_delivery_times(stg_orders: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Per delivered order: days to deliver, days against the estimate, lateness.
+
+    ``carry`` names extra order columns to keep at the end.
+    """
     delivered = stg_orders.where(F.col("purchased_at").isNotNull() &
                                  F.col("delivered_to_customer_at").isNotNull())
     vs_estimate = F.datediff(F.to_date("delivered_to_customer_at"),
@@ -55,7 +58,7 @@ def order_delivery_times(stg_orders: DataFrame) -> DataFrame:
         "order_id", "purchased_at", "delivered_to_customer_at",
         days_between("delivered_to_customer_at", "purchased_at").alias("delivery_days"),
         vs_estimate.cast("int").alias("days_vs_estimate"),
-        (vs_estimate > 0).alias("is_late"))
+        (vs_estimate > 0).alias("is_late"), *carry)
 
 
 def order_totals(fact: DataFrame) -> DataFrame:
@@ -337,7 +340,7 @@ def delivery_performance(wh: Warehouse) -> DataFrame:
 
 def order_status_funnel(wh: Warehouse) -> DataFrame:
     """Per order status: orders reaching approval, carrier, delivery, with items."""
-    with_items = wh.fact_sales.select("order_id").distinct().withColumn("has_items", F.lit(True))
+    with_items = wh.stg_order_items.select("order_id").distinct().withColumn("has_items", F.lit(True))
     orders = wh.stg_orders.join(with_items, "order_id", "left")
     per_status = orders.groupBy("order_status").agg(
         F.count(F.lit(1)).alias("n_orders"), F.count("approved_at").alias("n_approved"),
@@ -500,13 +503,13 @@ def order_payment_reconciliation(wh: Warehouse) -> DataFrame:
 def freight_by_route(wh: Warehouse) -> DataFrame:
     """Average freight and freight-to-price ratio per (seller state, customer state).
 
-    Items are first summed per (seller, customer) pair, so the dimension
-    joins move pairs rather than items and a seller holding a tenth of all
-    items costs one row per buyer.
+    Items are first summed per order and seller, where the fact's join has
+    already placed them: no shuffle is needed, and the dimension joins move
+    one row for each seller of an order.
     """
     ratio = F.when((F.col("price") > 0) & F.col("freight_value").isNotNull(),
                    F.col("freight_value").cast("double") / F.col("price").cast("double"))
-    pairs = wh.fact_sales.groupBy("seller_id", "customer_id").agg(
+    pairs = wh.fact_sales.groupBy("order_id", "seller_id", "customer_id").agg(
         F.count(F.lit(1)).alias("n_items"),
         F.sum(F.col("freight_value").cast("double")).alias("freight_sum"),
         F.count("freight_value").alias("freight_n"),
@@ -580,11 +583,11 @@ def approx_monthly_buyers(wh: Warehouse, rsd: float = 0.01) -> DataFrame:
 
 def approx_delivery_quantiles(wh: Warehouse, accuracy: int = 10_000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of delivery days per state."""
-    odt = order_delivery_times(wh.stg_orders).select("order_id", "purchased_at", "delivery_days")
-    orders = wh.stg_orders.select("order_id", "customer_id")
+    delivered = order_delivery_times(wh.stg_orders, carry=("customer_id",)).select(
+        "customer_id", "delivery_days")
     states = wh.dim_customers.where(F.col("customer_state").isNotNull()).select(
         "customer_id", "customer_state")
-    rows = odt.join(orders, "order_id").join(states, "customer_id")
+    rows = delivered.join(states, "customer_id")
     q = F.percentile_approx("delivery_days", [0.5, 0.9, 0.99], accuracy)
     return (rows.groupBy("customer_state")
             .agg(F.count(F.lit(1)).alias("n_orders"), q.alias("q"))

@@ -264,3 +264,35 @@ def run_checks(spark: SparkSession, models: Mapping[str, DataFrame],
     if failed and fail_on_error:
         raise ChecksFailed(failed)
     return spark.createDataFrame(rows, REPORT_SCHEMA)
+
+
+# The columns that tell a user which row of a model is meant.
+ROW_KEYS = {
+    "stg_customers": ["customer_id"], "stg_orders": ["order_id"], "stg_products": ["product_id"],
+    "stg_sellers": ["seller_id"], "stg_order_items": ["order_id", "order_item_id"],
+    "stg_payments": ["order_id", "payment_sequential"], "stg_reviews": ["review_id", "order_id"],
+    "stg_geolocation": ["zip_code_prefix"], "stg_category_translation": ["category_name"],
+    "dim_customers": ["customer_id"], "dim_products": ["product_id"], "dim_sellers": ["seller_id"],
+    "fact_sales": ["order_id", "order_item_id"], "dim_date": ["date_day"],
+}
+
+
+def failing_rows(spark: SparkSession, models: Mapping[str, DataFrame],
+                 suite: Sequence[Check] = SUITE) -> DataFrame:
+    """(model, test, column_name, row_key) for every violation of a failing check.
+
+    ``row_key`` is a JSON object: the row's key, or the offending value where
+    a check groups rows by value.  Only checks that fail are read again.
+    """
+    report = run_checks(spark, models, suite).where("status = 'fail'").collect()
+    failing = {(r["model"], r["test"], r["column_name"]) for r in report}
+    found = [spark.createDataFrame([], "model string, test string, column_name string, row_key string")]
+    for check in suite:
+        if (check.model, check.test, check.column_name) in failing:
+            rows = violations(check, models)
+            key = [c for c in ROW_KEYS[check.model] if c in rows.columns] or rows.columns[:1]
+            found.append(rows.select(
+                F.lit(check.model).alias("model"), F.lit(check.test).alias("test"),
+                F.lit(check.column_name).alias("column_name"),
+                F.to_json(F.struct(*key), {"ignoreNullFields": "false"}).alias("row_key")))
+    return union_all(found)

@@ -15,7 +15,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart.session import shared_root
 from starmart.sources.csv import conform, csv_options, null_tokens_to_null
-from starmart.sources.ingest import MULTILINE_TABLES
 from starmart.sources.schemas import RAW_SCHEMAS
 
 
@@ -29,7 +28,7 @@ def csv_stream(spark: SparkSession, folder: str, table: str,
     schema = RAW_SCHEMAS[table]
     reader = (spark.readStream.schema(text_schema(schema))
               .options(**csv_options())
-              .option("multiLine", table in MULTILINE_TABLES)
+              .option("multiLine", True)
               .option("mode", "FAILFAST")
               .option("pathGlobFilter", "*.csv"))
     if max_files_per_trigger:

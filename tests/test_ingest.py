@@ -62,7 +62,9 @@ def test_null_tokens(spark, scratch_dir):
     body = "v,w\n" + "".join(f"{t},keep\n" for t in tokens) + ' NA,keep\n"",keep\n'
     path = _write(scratch_dir, "n.csv", body.encode())
     rows = read_csv_text(spark, path).collect()
-    assert [r.v for r in rows] == [None] * len(tokens) + [" NA", ""]
+    assert [r.v for r in rows] == [None] * len(tokens) + [" NA", None]
+    kept = read_csv_text(spark, path, keep_empty=True).collect()
+    assert [r.v for r in kept] == [None] * len(tokens) + [" NA", ""]
 
 
 def test_short_row_fails(spark, scratch_dir):
@@ -71,14 +73,28 @@ def test_short_row_fails(spark, scratch_dir):
         read_csv_text(spark, path).collect()
 
 
+def test_text_that_only_resembles_a_number_fails(spark, scratch_dir):
+    path = _write(scratch_dir, "d.csv", b"payment_value\n1d\n")
+    with pytest.raises(Exception, match="does not fit"):
+        ingest.read_export(spark, path, "order_payments").collect()
+
+
+def test_any_table_may_have_line_breaks_in_quotes(spark, scratch_dir):
+    path = _write(scratch_dir, "sellers.csv", b'seller_state,seller_id,seller_city\nSP,s1,"Sao\nPaulo"\nRJ,s2,Rio\n')
+    rows = ingest.read_export(spark, path, "sellers")
+    assert rows.columns == ["seller_state", "seller_id", "seller_city"]
+    assert sorted(map(tuple, rows.collect())) == [("RJ", "s2", "Rio"), ("SP", "s1", "Sao\nPaulo")]
+
+
 def test_inference_rules(spark, scratch_dir):
-    body = ("zip,ints,stamp,empty,d,y,flag\n"
-            "01037,1,2017-01-01 10:00:00,,1d,y,True\n"
-            "2,,2017-01-02 10:00:00,,2,n,false\n")
+    body = ("zip,ints,stamp,empty,d,y,flag,gaps\n"
+            "01037,1,2017-01-01 10:00:00,,1d,y,True,TRUE\n"
+            "2,,2017-01-02 10:00:00,,2,n,false,\n")
     path = _write(scratch_dir, "i.csv", body.encode())
     types = infer_types(read_csv_text(spark, path))
     assert types == {"zip": "bigint", "ints": "double", "stamp": "string", "empty": "double",
-                     "d": "string", "y": "string", "flag": "boolean"}
+                     "d": "string", "y": "string", "flag": "boolean",
+                     "gaps": "boolean"}
     assert read_csv(spark, path).first().zip == 1037
 
 
