@@ -60,43 +60,54 @@ def quantile_score(position: Column, total: Column, buckets: int) -> Column:
     return (F.lit(1) + F.floor(F.lit(buckets) * (position - 1) / total)).cast("int")
 
 
-def _ranked_within(df: DataFrame, group: str, value: str) -> DataFrame:
-    """Rows of ``(group, value)`` with ``__k``, the value's 1-based rank in its
-    group, and ``__n``, the group's size (NULL values left out)."""
-    keyed = df.select(F.col(group), F.col(value)).where(F.col(value).isNotNull())
-    # Equal values are interchangeable for order statistics, so ties may land
-    # in any order.
-    placed = global_positions(keyed, [F.col(group).asc_nulls_first(), F.col(value).asc()],
-                              "__pos")
-    bounds = placed.groupBy(group).agg(F.min("__pos").alias("__first"),
-                                       F.count(F.lit(1)).alias("__n"))
-    return placed.join(bounds, group).withColumn("__k", F.col("__pos") - F.col("__first") + 1)
-
-
-def order_statistics(df: DataFrame, group: str, value: str,
-                     stats: dict[str, float | None]) -> DataFrame:
-    """Exact order statistics of ``value`` per ``group`` in one placement.
+def order_statistics(df: DataFrame, group: str, value: str, stats: dict[str, float | None],
+                     rows: str | None = None) -> DataFrame:
+    """Exact order statistics of ``value`` per ``group``.
 
     ``stats`` maps an output column to ``None`` for the median (mean of the
     two middle values for an even count) or to ``q`` for the nearest-rank
-    quantile, the value at rank ceil(q * n).  Rows are placed with
-    :func:`global_positions`, so no group is ever gathered in one task.
+    quantile, the value at rank ceil(q * n); 1.0 is the maximum.  NULL values
+    have no rank.  ``rows`` adds the group's number of rows, NULL values
+    included.  A group without a value, and the NULL group, are left out.
+
+    Equal values are counted before anything is sorted, and a group spreads
+    over as many range partitions as its distinct values fill, so neither a
+    large group nor an often-repeated value gathers in one task.
     """
-    ranked = _ranked_within(df, group, value)
-    n, k = F.col("__n"), F.col("__k")
-    lo, hi = F.floor((n + 1) / 2), F.ceil((n + 1) / 2)
-    wanted = (k == lo) | (k == hi)
-    aggs = []
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    order = [F.col(group), F.col(value).asc_nulls_last()]
+    counted = (df.where(F.col(group).isNotNull()).groupBy(group, value)
+               .agg(F.count(F.lit(1)).alias("__n"))
+               .repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), *order)
+               .withColumn("__pid", F.spark_partition_id())
+               .checkpoint(eager=True))
+    # One row per group and partition: how many values lie in the partitions before.
+    ranked = F.when(F.col(value).isNotNull(), F.col("__n")).otherwise(0)
+    whole = Window.partitionBy(group)
+    before = whole.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    shares = (counted.groupBy(group, "__pid")
+              .agg(F.sum(ranked).alias("__here"), F.sum("__n").alias("__rows"))
+              .select(group, "__pid",
+                      F.coalesce(F.sum("__here").over(before), F.lit(0)).alias("__before"),
+                      F.sum("__here").over(whole).alias("__known"),
+                      F.sum("__rows").over(whole).alias("__rows")))
+    so_far = Window.partitionBy(group, "__pid").orderBy(F.col(value)).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    placed = (counted.where(F.col(value).isNotNull()).join(shares, [group, "__pid"])
+              .withColumn("__last", F.col("__before") + F.sum("__n").over(so_far)))
+
+    def at(rank: Column) -> Column:
+        return (F.col("__last") - F.col("__n") < rank) & (rank <= F.col("__last"))
+
+    n = F.col("__known")
+    aggs = [F.first("__rows").alias(rows)] if rows else []
+    wanted = F.lit(False)
     for name, q in stats.items():
-        if q is None:
-            aggs.append(F.avg(F.when((k == lo) | (k == hi), F.col(value))).alias(name))
-        else:
-            target = F.greatest(F.lit(1), F.ceil(F.lit(q) * n))
-            wanted = wanted | (k == target)
-            aggs.append(F.max(F.when(k == target, F.col(value))).alias(name))
-    return ranked.where(wanted).groupBy(group).agg(*aggs)
-
-
-def exact_median(df: DataFrame, group: str, value: str, out: str = "median") -> DataFrame:
-    """Exact median of ``value`` per ``group`` (mean of the two middle values)."""
-    return order_statistics(df, group, value, {out: None})
+        ranks = ([F.floor((n + 1) / 2), F.ceil((n + 1) / 2)] if q is None
+                 else [F.greatest(F.lit(1), F.ceil(F.lit(q) * n))])
+        found = [F.max(F.when(at(rank), F.col(value))) for rank in ranks]
+        aggs.append((found[0] if q is not None else (found[0] + found[1]) / 2).alias(name))
+        for rank in ranks:
+            wanted = wanted | at(rank)
+    return placed.where(wanted).groupBy(group).agg(*aggs)

@@ -31,7 +31,6 @@ from starmart.functions.columns import (
 from starmart.operators.components import connected_components, with_component_sizes
 from starmart.operators.dedup import distinct_rows
 from starmart.operators.ranking import (
-    exact_median,
     global_positions,
     order_statistics,
     quantile_score,
@@ -294,33 +293,27 @@ def customer_rfm(wh: Warehouse) -> DataFrame:
 
 
 @F.pandas_udf(T.StringType())
-def _fold_city(cities: pd.Series) -> pd.Series:
+def city_key(cities: pd.Series) -> pd.Series:
+    """A city's name trimmed, in lower case and without accents.
+
+    Unicode decomposition has no Spark built-in.  Each spelling is folded once
+    per Arrow batch, however many customers share it.
+    """
     def fold(text):
         if text is None:
             return None
         decomposed = unicodedata.normalize("NFD", text.strip().lower())
         return "".join(ch for ch in decomposed if not unicodedata.combining(ch))
-    return cities.map(fold)
-
-
-def city_keys(cities: DataFrame, column: str) -> DataFrame:
-    """Map each distinct city spelling to its key: trimmed, lower case, unaccented.
-
-    Unicode decomposition has no Spark built-in, so it runs in an Arrow-batched
-    pandas UDF, but only over the distinct spellings (a few thousand), never
-    per order row.
-    """
-    distinct = cities.select(column).distinct()
-    return distinct.select(column, _fold_city(F.col(column)).alias("city_key"))
+    keys = {city: fold(city) for city in cities.unique()}
+    return pd.Series([keys[city] for city in cities], dtype=object)
 
 
 def city_sales(wh: Warehouse) -> DataFrame:
     """Orders and money per (customer state, city) with spelling variants merged."""
-    orders = order_totals(wh.fact_sales)
-    people = wh.dim_customers.select("customer_id", "customer_state", "customer_city")
-    joined = orders.join(people, "customer_id", "inner")
-    keyed = joined.join(city_keys(people, "customer_city"), "customer_city", "left")
-    return (keyed.groupBy("customer_state", "city_key")
+    people = wh.dim_customers.select("customer_id", "customer_state",
+                                     city_key("customer_city").alias("city_key"))
+    return (order_totals(wh.fact_sales).join(people, "customer_id", "inner")
+            .groupBy("customer_state", "city_key")
             .agg(F.countDistinct("order_id").alias("n_orders"),
                  F.sum("order_total").cast(DEC29).alias("total")))
 
@@ -380,12 +373,10 @@ def seller_handover_times(wh: Warehouse) -> DataFrame:
     orders = wh.stg_orders.where(F.col("delivered_to_carrier_at").isNotNull()).select(
         "order_id", hours_between("delivered_to_carrier_at", "purchased_at").alias("hours"))
     pairs = wh.stg_order_items.select("seller_id", "order_id").distinct().join(orders, "order_id")
-    counts = pairs.groupBy("seller_id").agg(F.count(F.lit(1)).alias("n_orders"),
-                                            F.max("hours").alias("max_hours"))
-    stats = order_statistics(pairs, "seller_id", "hours",
-                             {"median_hours": None, "p90_hours": 0.9})
-    return counts.join(stats, "seller_id").select("seller_id", "n_orders", "median_hours",
-                                                  "p90_hours", "max_hours")
+    return order_statistics(pairs, "seller_id", "hours",
+                            {"median_hours": None, "p90_hours": 0.9, "max_hours": 1.0},
+                            rows="n_orders").select("seller_id", "n_orders", "median_hours",
+                                                    "p90_hours", "max_hours")
 
 
 def order_approval_delays(wh: Warehouse) -> DataFrame:
@@ -412,11 +403,9 @@ def review_response_times(wh: Warehouse) -> DataFrame:
         .where(F.col("created_at").isNotNull() & F.col("answered_at").isNotNull()) \
         .select(month_start("created_at").alias("month"),
                 hours_between("answered_at", "created_at").alias("hours"))
-    stats = timed.groupBy("month").agg(F.count(F.lit(1)).alias("n_reviews"),
-                                       F.max("hours").alias("max_hours"))
-    medians = exact_median(timed, "month", "hours", "median_hours")
-    return stats.join(medians, "month").select("month", "n_reviews", "median_hours",
-                                               "max_hours")
+    return order_statistics(timed, "month", "hours", {"median_hours": None, "max_hours": 1.0},
+                            rows="n_reviews").select("month", "n_reviews", "median_hours",
+                                                     "max_hours")
 
 
 def review_scores_by_category(wh: Warehouse) -> DataFrame:
