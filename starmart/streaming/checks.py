@@ -58,11 +58,18 @@ def run_item_checks(spark: SparkSession, items_folder: str, database: str, check
     pair_counts = items().groupBy(*PAIR).agg(F.count(F.lit(1)).alias("n_records"))
 
     def write_repeats(batch: DataFrame, batch_id: int) -> None:
-        repeated = batch.where(F.col("n_records") > 1)
-        if table_exists(spark, database, "item_repeated_pairs"):
-            current = spark.table(qualified(database, "item_repeated_pairs"))
-            repeated = upsert(current, repeated, PAIR, null_safe=True)
-        publish_table(repeated, "item_repeated_pairs", database)
+        # Kept while the batch is written: reading it again would repeat the counting.
+        repeated = batch.where(F.col("n_records") > 1).persist()
+        try:
+            merged = repeated
+            if table_exists(spark, database, "item_repeated_pairs"):
+                if repeated.isEmpty():
+                    return
+                current = spark.table(qualified(database, "item_repeated_pairs"))
+                merged = upsert(current, repeated, PAIR, null_safe=True)
+            publish_table(merged, "item_repeated_pairs", database)
+        finally:
+            repeated.unpersist()
 
     repeats = (pair_counts.writeStream.outputMode("update")
                .foreachBatch(write_repeats)

@@ -47,7 +47,12 @@ def count_orders_per_day(spark: SparkSession, orders_folder: str, table: str, da
             current = spark.table(qualified(database, table))
         else:
             current = spark.createDataFrame([], COUNT_SCHEMA)
-        publish_table(upsert(current, updates, ["purchase_date"]), table, database)
+        # The merge reads the updates twice; without this the counting would run twice.
+        updates.persist()
+        try:
+            publish_table(upsert(current, updates, ["purchase_date"]), table, database)
+        finally:
+            updates.unpersist()
 
     query = (counts.writeStream.outputMode("update")
              .foreachBatch(merge_batch)
