@@ -5,9 +5,8 @@ across documents: lines are lower-cased, trimmed and hashed, the distinct docume
 carry each line are counted per source, lines above the limit are taken out,
 and a document of which too little is left is rejected.
 
-Copies of one document must not make its own lines look like boilerplate.
-Documents are therefore told apart by their smallest hashed 8-word window,
-which exact copies and most near copies have in common.
+Exact copies of one document must not make its own lines look like boilerplate,
+so documents of a source with equal texts count once.
 """
 
 from __future__ import annotations
@@ -47,7 +46,7 @@ def _repeated_words(windows: Column) -> Column:
 
 
 def text_statistics(documents: DataFrame) -> DataFrame:
-    """Per document its statistics, its print and its hashed lines; null text counts as empty."""
+    """Per document its statistics and its hashed lines; null text counts as empty."""
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n", -1), lambda x: x.rlike(WORD))
     hashed = F.transform(F.filter(F.transform(F.split(F.lower(text), "\n", -1), F.trim), lambda x: x != ""),
@@ -61,8 +60,7 @@ def text_statistics(documents: DataFrame) -> DataFrame:
     by_words = let(words, lambda w: let(let(F.transform(w, lambda x: F.xxhash64(x)), window_hashes), lambda h: F.struct(
         F.size(w).cast("bigint").alias("n_words"),
         F.length(F.array_join(w, "")).cast("bigint").alias("word_chars"),
-        _repeated_words(h).alias("n_repeat_words"),
-        F.coalesce(F.array_min(h), F.xxhash64(w)).alias("print"))))
+        _repeated_words(h).alias("n_repeat_words"))))
     return documents.select(
         "doc_id", F.coalesce("source", F.lit("")).alias("source"),
         F.xxhash64(text).alias("text_hash"), by_words.alias("by_words"),
@@ -74,10 +72,10 @@ def text_statistics(documents: DataFrame) -> DataFrame:
 
 def boilerplate_lines(statistics: DataFrame) -> DataFrame:
     """(source, line) of the lines that too many distinct documents of a source carry."""
-    carried = (statistics.select("source", "print", F.explode("lines.line").alias("line")).distinct()
+    carried = (statistics.select("source", "text_hash", F.explode("lines.line").alias("line")).distinct()
                .groupBy("source", "line").agg(F.count(F.lit(1)).alias("documents"))
                .where(F.col("documents") > MAX_LINE_DOCUMENTS))
-    sources = (statistics.select("source", "print").distinct()
+    sources = (statistics.select("source", "text_hash").distinct()
                .groupBy("source").agg(F.count(F.lit(1)).alias("all_documents")))
     return (carried.join(sources, "source")
             .where(F.col("documents") > MAX_LINE_SHARE * F.col("all_documents"))

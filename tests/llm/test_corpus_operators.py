@@ -165,6 +165,15 @@ def test_quality_rules(spark, documents, empty):
     assert {r.doc_id for r in quality.passing_documents(documents).collect()} == {1, 2, 3, 7, 9, None}
 
 
+def test_documents_that_share_most_words_count_one_by_one(spark):
+    menu = _words(7, 80)
+    rows = [(k, f"{_words(100 + k, 20)}\n{menu}", "a", "x") for k in range(30)]
+    copies = [(100 + k, f"{_words(8, 20)}\n{_words(9, 20)}", "b", "x") for k in range(30)]
+    got = {r.doc_id: r for r in quality.quality_rules(spark.createDataFrame(rows + copies, SCHEMA)).collect()}
+    assert all(got[k].n_boilerplate_lines == 1 and not got[k].kept for k in range(30))
+    assert all(got[100 + k].n_boilerplate_lines == 0 and got[100 + k].kept for k in range(30))
+
+
 def test_license_scan(spark, empty):
     texts = ["Under the MIT License, or cc-by.", licenses.TEMPLATES["isc"].upper(), "mit\nlicense mit license", None]
     rows = spark.createDataFrame([(k, t, "a", "x") for k, t in enumerate(texts)], SCHEMA)
