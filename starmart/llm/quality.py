@@ -22,9 +22,11 @@ WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 # A line is boilerplate when more than this share of a source's distinct
-# documents carry it, and more than this many.
-MAX_LINE_SHARE = 0.2
-MAX_LINE_DOCUMENTS = 20
+# documents carry it, and more than a handful.  In a large source a smaller
+# share is enough, once this many documents carry the line.
+MAX_LINE_SHARE = 0.02
+HANDFUL = 5
+MAX_LINE_DOCUMENTS = 10_000
 # A document is depleted when less than this share of its characters is left.
 MIN_CHARACTERS_LEFT = 0.3
 
@@ -74,11 +76,12 @@ def boilerplate_lines(statistics: DataFrame) -> DataFrame:
     """(source, line) of the lines that too many distinct documents of a source carry."""
     carried = (statistics.select("source", "text_hash", F.explode("lines.line").alias("line")).distinct()
                .groupBy("source", "line").agg(F.count(F.lit(1)).alias("documents"))
-               .where(F.col("documents") > MAX_LINE_DOCUMENTS))
+               .where(F.col("documents") > HANDFUL))
     sources = (statistics.select("source", "text_hash").distinct()
                .groupBy("source").agg(F.count(F.lit(1)).alias("all_documents")))
     return (carried.join(sources, "source")
-            .where(F.col("documents") > MAX_LINE_SHARE * F.col("all_documents"))
+            .where((F.col("documents") > MAX_LINE_SHARE * F.col("all_documents"))
+                   | (F.col("documents") > MAX_LINE_DOCUMENTS))
             .select("source", "line"))
 
 

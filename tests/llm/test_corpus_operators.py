@@ -174,6 +174,13 @@ def test_documents_that_share_most_words_count_one_by_one(spark):
     assert all(got[100 + k].n_boilerplate_lines == 0 and got[100 + k].kept for k in range(30))
 
 
+def test_a_footer_of_few_documents_is_boilerplate(spark):
+    footer = _words(7, 80)
+    rows = [(k, _words(100 + k, 25) + ("\n" + footer if k < 8 else ""), "a", "x") for k in range(200)]
+    got = {r.doc_id: r for r in quality.quality_rules(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert {k for k, r in got.items() if r.n_boilerplate_lines} == {k for k, r in got.items() if not r.kept} == set(range(8))
+
+
 def test_license_scan(spark, empty):
     texts = ["Under the MIT License, or cc-by.", licenses.TEMPLATES["isc"].upper(), "mit\nlicense mit license", None]
     rows = spark.createDataFrame([(k, t, "a", "x") for k, t in enumerate(texts)], SCHEMA)
