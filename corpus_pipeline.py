@@ -14,7 +14,7 @@ from starmart.llm.storage import stored
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that fail the quality rules."""
+    """Drop documents that fail the quality rules; take boilerplate lines out of the others."""
     return quality.passing_documents(docs)
 
 

@@ -47,77 +47,99 @@ def _repeated_words(windows: Column) -> Column:
     return F.when(any_repeat, let(let(placed, repeats), covered)).otherwise(F.lit(0).cast("bigint"))
 
 
-def text_statistics(documents: DataFrame) -> DataFrame:
-    """Per document its statistics and its hashed lines; null text counts as empty."""
-    text = F.coalesce("text", F.lit(""))
+def _line_keys(lines: Column) -> Column:
+    """What tells lines apart: the hash of each, lower-cased and trimmed; null for blank lines."""
+    def key(line: Column) -> Column:
+        return let(F.trim(F.lower(line)), lambda x: F.when(x != "", F.xxhash64(x)))
+
+    return F.transform(lines, key)
+
+
+def _text_statistics(text: Column) -> Column:
+    """The statistics of a text that is not null."""
     lines = F.filter(F.split(text, "\n", -1), lambda x: x.rlike(WORD))
-    hashed = F.transform(F.filter(F.transform(F.split(F.lower(text), "\n", -1), F.trim), lambda x: x != ""),
-                         lambda x: F.struct(F.xxhash64(x).alias("line"), F.length(x).alias("characters")))
 
     def window_hashes(hashes: Column) -> Column:
         return F.transform(indexes(F.size(hashes) - (WINDOW - 1)),
                            lambda i: F.xxhash64(*[F.get(hashes, i + k) for k in range(WINDOW)]))
 
     words = F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
-    by_words = let(words, lambda w: let(let(F.transform(w, lambda x: F.xxhash64(x)), window_hashes), lambda h: F.struct(
+    return let(words, lambda w: let(let(F.transform(w, lambda x: F.xxhash64(x)), window_hashes), lambda h: F.struct(
         F.size(w).cast("bigint").alias("n_words"),
         F.length(F.array_join(w, "")).cast("bigint").alias("word_chars"),
-        _repeated_words(h).alias("n_repeat_words"))))
-    return documents.select(
-        "doc_id", F.coalesce("source", F.lit("")).alias("source"),
-        F.xxhash64(text).alias("text_hash"), by_words.alias("by_words"),
         F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("bigint").alias("n_symbols"),
         let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("bigint").alias("n_dup_lines"),
-        hashed.alias("lines"),
-    ).select("doc_id", "source", "text_hash", "by_words.*", "n_symbols", "n_dup_lines", "lines")
-
-
-def boilerplate_lines(statistics: DataFrame) -> DataFrame:
-    """(source, line) of the lines that too many distinct documents of a source carry."""
-    carried = (statistics.select("source", "text_hash", F.explode("lines.line").alias("line")).distinct()
-               .groupBy("source", "line").agg(F.count(F.lit(1)).alias("documents"))
-               .where(F.col("documents") > HANDFUL))
-    sources = (statistics.select("source", "text_hash").distinct()
-               .groupBy("source").agg(F.count(F.lit(1)).alias("all_documents")))
-    return (carried.join(sources, "source")
+        _repeated_words(h).alias("n_repeat_words"))))
+
+
+def boilerplate_lines(documents: DataFrame) -> DataFrame:
+    """Per source, the keys of the lines that too many of its distinct texts carry."""
+    text = F.coalesce("text", F.lit(""))
+    keys = F.array_distinct(F.filter(_line_keys(F.split(text, "\n", -1)), lambda x: x.isNotNull()))
+    # The null line stands for the text itself, so its count is that of the source's texts.
+    counts = stored(documents.select(
+        F.coalesce("source", F.lit("")).alias("source"), F.xxhash64(text).alias("text_hash"),
+        F.explode(F.concat(F.array(F.lit(None).cast("bigint")), keys)).alias("line")).distinct()
+        .groupBy("source", "line").agg(F.count(F.lit(1)).alias("documents"))
+        .where(F.col("line").isNull() | (F.col("documents") > HANDFUL)))
+    sources = counts.where("line is null").select("source", F.col("documents").alias("all_documents"))
+    return (counts.where("line is not null").join(sources, "source")
             .where((F.col("documents") > MAX_LINE_SHARE * F.col("all_documents"))
                    | (F.col("documents") > MAX_LINE_DOCUMENTS))
-            .select("source", "line"))
+            .groupBy("source").agg(F.collect_list("line").alias("lines")))
+
+
+def _without_boilerplate(text: Column, boilerplate: Column) -> Column:
+    """What is left of a text, the lines taken out, and the characters before and after."""
+    def cut(lines: Column, keys: Column, hits: Column) -> Column:
+        kept = F.filter(lines, lambda x, i: ~F.coalesce(F.array_contains(hits, F.get(keys, i)), F.lit(False)))
+        return let(kept, lambda k: F.struct(
+            F.when(F.size(hits) > 0, F.array_join(k, "\n")).otherwise(text).alias("text"),
+            (F.size(lines) - F.size(k)).cast("bigint").alias("n_lines"),
+            _visible(lines).alias("characters"), _visible(k).alias("left")))
+
+    return let(F.split(text, "\n", -1), lambda lines: let(_line_keys(lines), lambda keys: let(
+        F.array_intersect(keys, F.coalesce(boilerplate, F.array().cast("array<bigint>"))),
+        lambda hits: cut(lines, keys, hits))))
+
+
+def _visible(lines: Column) -> Column:
+    """The characters of all lines without the spaces around them."""
+    return total(F.transform(lines, lambda x: F.length(F.trim(x)).cast("bigint")))
+
+
+def _judged(documents: DataFrame) -> DataFrame:
+    """``documents`` with the structs ``_cut`` and ``_statistics`` and the verdicts ``_base_failed`` and ``_kept``."""
+    # Stored, so that Spark knows how small the list is before it plans the join.
+    common = stored(boilerplate_lines(documents)).select(
+        F.col("source").alias("_source"), F.col("lines").alias("_boilerplate"))
+    text = F.coalesce(documents["text"], F.lit(""))
+    parts = (documents.join(common, F.coalesce(documents["source"], F.lit("")) == F.col("_source"), "left")
+             .select(*[documents[c] for c in documents.columns], _text_statistics(text).alias("_statistics"),
+                     _without_boilerplate(text, F.col("_boilerplate")).alias("_cut")))
+    base_failed = ((F.col("_statistics.n_words") < MIN_WORDS)
+                   | (100 * F.col("_statistics.n_repeat_words") > MAX_REPEAT_PERCENT * F.col("_statistics.n_words")))
+    depleted = F.col("_cut.left") < MIN_CHARACTERS_LEFT * F.col("_cut.characters")
+    return parts.withColumns({"_base_failed": base_failed, "_kept": ~base_failed & ~depleted})
+
+
+def _text_left() -> Column:
+    return F.when(F.col("text").isNotNull(), F.col("_cut.text"))
 
 
 def quality_rules(documents: DataFrame) -> DataFrame:
-    """Per row of ``documents``: its statistics, ``base_failed`` and ``kept``.
+    """Per row of ``documents``: its statistics, ``base_failed``, ``kept`` and the ``text`` without boilerplate.
 
     ``base_failed``: under 20 words, or over 30 % of the words in repeated
     8-word windows.  ``kept`` is false for those and for depleted documents.
-    A null source is a source of its own; rows may repeat a doc_id.
+    The statistics are those of the whole text.  A null source is a source of
+    its own; rows may repeat a doc_id.
     """
-    statistics = stored(text_statistics(documents))
-    common = stored(boilerplate_lines(statistics))
-    # Copies of a text in one source lose the same lines; they are judged once.
-    text = ["source", "text_hash"]
-    removed = (statistics.select(*text, F.posexplode("lines").alias("position", "x"))
-               .select(*text, "position", "x.line", "x.characters").join(common, ["source", "line"])
-               .select(*text, "position", "characters").distinct()
-               .groupBy(*text).agg(F.sum("characters").alias("removed"),
-                                   F.count(F.lit(1)).alias("n_boilerplate_lines")))
-    judged = (statistics
-              .withColumn("characters", total(F.transform("lines.characters", lambda x: x.cast("bigint"))))
-              .drop("lines").join(removed, text, "left"))
-    base_failed = ((F.col("n_words") < MIN_WORDS)
-                   | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
-    left = F.col("characters") - F.coalesce("removed", F.lit(0))
-    depleted = left < MIN_CHARACTERS_LEFT * F.col("characters")
-    return judged.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        base_failed.alias("base_failed"), (~base_failed & ~depleted).alias("kept"),
-        F.coalesce("n_boilerplate_lines", F.lit(0)).alias("n_boilerplate_lines"), "text_hash")
+    return _judged(documents).select(
+        "doc_id", "_statistics.*", F.col("_base_failed").alias("base_failed"), F.col("_kept").alias("kept"),
+        F.col("_cut.n_lines").alias("n_boilerplate_lines"), _text_left().alias("text"))
 
 
 def passing_documents(documents: DataFrame) -> DataFrame:
-    """The rows of ``documents`` that ``quality_rules`` keeps; rows without doc_id are judged too."""
-    rejected = (quality_rules(documents).where("not kept")
-                .select(F.col("doc_id").alias("rejected_id"), F.col("text_hash").alias("rejected_text")).distinct())
-    text_hash = F.xxhash64(F.coalesce(documents["text"], F.lit("")))
-    return documents.join(rejected, documents["doc_id"].eqNullSafe(F.col("rejected_id"))
-                          & (text_hash == F.col("rejected_text")), "left_anti")
+    """The rows that ``quality_rules`` keeps, their texts without boilerplate; rows without doc_id are judged too."""
+    return _judged(documents).where("_kept").withColumn("text", _text_left()).select(documents.columns)

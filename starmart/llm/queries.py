@@ -90,8 +90,8 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's text statistics, and whether the quality rules keep it."""
-    return quality.quality_rules(_table(spark, folder, "documents")).drop("text_hash")
+    """Every document's text statistics, whether the quality rules keep it, and its text without boilerplate."""
+    return quality.quality_rules(_table(spark, folder, "documents"))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -181,6 +181,16 @@ def test_a_footer_of_few_documents_is_boilerplate(spark):
     assert {k for k, r in got.items() if r.n_boilerplate_lines} == {k for k, r in got.items() if not r.kept} == set(range(8))
 
 
+def test_kept_texts_lose_their_boilerplate_lines(spark):
+    own = [f"{_words(100 + k, 25)}\n\n{_words(200 + k, 25)}" for k in range(20)]
+    rows = [(k, f"Home | About\n{text}\n  home | ABOUT ", "a", "x") for k, text in enumerate(own)]
+    clean = (50, " A clean text\n\n" + _words(9, 30) + "\n", "a", "x")
+    data = spark.createDataFrame([*rows, clean], SCHEMA)
+    expected = {**dict(enumerate(own)), 50: clean[1]}
+    assert {r.doc_id: r.text for r in quality.passing_documents(data).collect()} == expected
+    assert {r.doc_id: r.text for r in quality.quality_rules(data).collect()} == expected
+
+
 def test_license_scan(spark, empty):
     texts = ["Under the MIT License, or cc-by.", licenses.TEMPLATES["isc"].upper(), "mit\nlicense mit license", None]
     rows = spark.createDataFrame([(k, t, "a", "x") for k, t in enumerate(texts)], SCHEMA)
