@@ -1,8 +1,8 @@
-"""Removal of multi-line passages that other documents have too.
+"""Removal of passages of lines that other documents have too.
 
-Lines are hashed, and a rolling hash over each two neighbouring lines decides where
-a chunk ends.  Boundaries thus depend on the lines around them alone: a passage is
-cut the same way wherever it stands.  A chunk of two or more lines that was seen
+Every long line is a chunk, and so are every two neighbouring lines that are not both long.
+A chunk depends on nothing around it, so a passage is found wherever it stands, and
+chunks that overlap cover it from its first line to its last.  A chunk that was seen
 before stays only in the document with the smallest doc_id; it is removed from the
 others after its bytes were compared with the first copy's.
 """
@@ -10,6 +10,7 @@ others after its bytes were compared with the first copy's.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -19,43 +20,55 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from starmart.llm.storage import stored
-from starmart.llm.words import EXACT, LINES, mix, slices, utf8, words
+from starmart.llm.words import EXACT, LINES, Words, mix, slices, utf8, words
 
-LINES_PER_CHUNK = 4  # on average
+LONG_LINE = 200  # bytes from which a line is a passage of its own
 
 
-def _chunks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Row, number in its row, first byte, end and hash of every chunk of two or more lines.
+@dataclass
+class _Chunks:
+    """All chunks of a batch in the order of their rows, and the lines they are made of.
 
-    Blank lines count to the chunk around them.
+    A chunk's number is twice that of its first line in the row, plus 1 for a long line alone.
     """
+
+    lines: Words
+    row: np.ndarray
+    number: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+    hash: np.ndarray
+
+    @property
+    def start(self) -> np.ndarray:
+        return self.lines.start[self.first]
+
+    @property
+    def end(self) -> np.ndarray:
+        return self.lines.end[self.last]
+
+
+def _chunks(data: np.ndarray, offsets: np.ndarray) -> _Chunks:
+    """Blank lines between two lines belong to their chunk."""
     lines = words(data, offsets, LINES, EXACT)
-    n = len(lines.start)
-    if n == 0:
-        return (np.zeros(0, dtype=np.int64),) * 4 + (np.zeros(0, dtype=np.uint64),)
-    first = np.ones(n, dtype=bool)
-    first[1:] = lines.row[1:] != lines.row[:-1]
-    pair = lines.hash.copy()
-    pair[1:] = mix(lines.hash[1:] ^ mix(lines.hash[:-1], 1), 2)
-    ends = (pair % np.uint64(LINES_PER_CHUNK) == 0) & ~first
-    begin = first.copy()
-    begin[1:] |= ends[:-1]
-    starts = np.flatnonzero(begin)
-    lasts = np.append(starts[1:], n) - 1
-    place = np.arange(n) - np.repeat(starts, lasts - starts + 1)
-    hashes = np.add.reduceat(mix(lines.hash ^ mix(place.astype(np.uint64), 5), 6), starts)
-    rows = lines.row[starts]
-    number = np.arange(len(starts)) - np.searchsorted(rows, rows)
-    many = lasts > starts
-    return tuple(x[many] for x in (rows, number, lines.start[starts], lines.end[lasts], hashes))
+    is_long = lines.end - lines.start >= LONG_LINE
+    # Two long lines are found one by one.
+    pairs = np.flatnonzero((lines.row[1:] == lines.row[:-1]) & ~(is_long[1:] & is_long[:-1]))
+    long = np.flatnonzero(is_long)
+    first, last = np.concatenate([pairs, long]), np.concatenate([pairs + 1, long])
+    hashes = np.concatenate([mix(lines.hash[pairs + 1] ^ mix(lines.hash[pairs], 1), 2), mix(lines.hash[long], 3)])
+    number = 2 * (first - lines.first[lines.row[first]]) + (first == last)
+    order = np.argsort(first, kind="stable")
+    return _Chunks(lines, *(x[order] for x in (lines.row[first], number, first, last, hashes)))
 
 
 def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
-        rows, number, start, end, hashes = _chunks(*utf8(batch.column("text")))
+        found = _chunks(*utf8(batch.column("text")))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id").take(pa.array(rows)), pa.array(number), pa.array(hashes.view(np.int64)),
-             pa.array(end - start)], names=["doc_id", "number", "hash", "bytes"])
+            [batch.column("doc_id").take(pa.array(found.row)), pa.array(found.number),
+             pa.array(found.hash.view(np.int64)), pa.array(found.end - found.start)],
+            names=["doc_id", "number", "hash", "bytes"])
 
 
 def _read_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,33 +76,42 @@ def _read_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
         data, offsets = utf8(batch.column("text"))
         wanted = [set(x) for x in batch.column("numbers").to_pylist()]
-        rows, number, start, end, hashes = _chunks(data, offsets)
-        picked = [k for k in range(len(rows)) if number[k] in wanted[rows[k]]]
+        found = _chunks(data, offsets)
+        picked = [k for k, (row, n) in enumerate(zip(found.row.tolist(), found.number.tolist())) if n in wanted[row]]
+        start, end = found.start[picked], found.end[picked]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(hashes[picked].view(np.int64)), pa.array((end - start)[picked]),
-             pa.array([data[start[k]:end[k]].tobytes() for k in picked], pa.binary())],
+            [pa.array(found.hash[picked].view(np.int64)), pa.array(end - start),
+             pa.array([data[a:b].tobytes() for a, b in zip(start, end)], pa.binary())],
             names=["hash", "bytes", "first_text"])
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
         data, offsets = utf8(batch.column("text"))
-        repeats = [{x["number"]: x["first_text"] for x in row or ()} for row in batch.column("_repeats").to_pylist()]
-        texts = [[] for _ in repeats]
-        removed = np.zeros(len(repeats), dtype=np.int64)
-        done = offsets[:-1].copy()
-        for row, number, start, end, _ in zip(*_chunks(data, offsets)):
-            if repeats[row].get(number) == data[start:end].tobytes():
-                texts[row].append(data[done[row]:start].tobytes())
-                # The line break after a removed chunk goes with it.
-                done[row] = end + 1 if end < offsets[row + 1] else end
-                removed[row] += 1
-        for row, parts in enumerate(texts):
-            parts.append(data[done[row]:offsets[row + 1]].tobytes())
-        kept = pa.array([b"".join(parts).decode("utf-8") for parts in texts], pa.string())
+        found = _chunks(data, offsets)
+        lines, start, end = found.lines, found.start, found.end
+        bounds = np.searchsorted(found.row, np.arange(batch.num_rows + 1))
+        texts, removed = [None] * batch.num_rows, np.zeros(batch.num_rows, dtype=np.int64)
+        for row, repeats in enumerate(batch.column("_repeats")):
+            if not repeats.is_valid:
+                continue
+            # Rows that share a doc_id may have different chunks of one number.
+            firsts = {(x["number"], x["first_text"]) for x in repeats.as_py()}
+            gone = np.zeros(lines.first[row + 1] - lines.first[row] + 2, dtype=bool)
+            for k in range(bounds[row], bounds[row + 1]):
+                if (int(found.number[k]), data[start[k]:end[k]].tobytes()) in firsts:
+                    gone[found.first[k] - lines.first[row] + 1:found.last[k] - lines.first[row] + 2] = True
+            edges = np.flatnonzero(gone[1:] != gone[:-1]) + lines.first[row]
+            done, parts = offsets[row], []
+            for a, b in zip(edges[::2], edges[1::2]):
+                parts.append(data[done:lines.start[a]].tobytes())
+                # The line break after a removed passage goes with it.
+                done = min(lines.end[b - 1] + 1, offsets[row + 1])
+            parts.append(data[done:offsets[row + 1]].tobytes())
+            texts[row], removed[row] = b"".join(parts).decode("utf-8"), len(edges) // 2
         columns = {name: batch.column(name) for name in batch.schema.names if name != "_repeats"}
-        untouched = pa.array(removed == 0)
-        columns["text"] = pc.if_else(untouched, batch.column("text").cast(pa.string()), kept)
+        columns["text"] = pc.if_else(pa.array(removed == 0), batch.column("text").cast(pa.string()),
+                                     pa.array(texts, pa.string()))
         columns["n_removed_chunks"] = pa.array(removed)
         yield pa.RecordBatch.from_pydict(columns)
 
@@ -97,8 +119,9 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     """All rows and columns of ``documents`` with repeated passages cut out of ``text``.
 
-    Adds ``n_removed_chunks``, in place of a column of that name.  Within one document the first copy stays as well.  Rows
-    that repeat a doc_id count as one document.  Rows without doc_id and null texts stay
+    Adds ``n_removed_chunks``, the number of places where something was cut out, in place of a
+    column of that name.  Within one document the first copy stays as well.  Rows that repeat a
+    doc_id count as one document.  Rows without doc_id and null texts stay
     as they are; a text can become empty.
     """
     documents = documents.drop("n_removed_chunks")
@@ -111,7 +134,10 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     firsts = seen.groupBy("first.doc_id").agg(F.collect_list("first.number").alias("numbers"))
     first_texts = (texts.join(firsts, "doc_id")
                    .mapInArrow(_read_first, "hash bigint, bytes bigint, first_text binary").dropDuplicates(same))
-    repeats = (chunks.join(seen, same).where(F.struct("doc_id", "number") != F.col("first"))
+    # In a document that says one line three times, the second pair is half of the first.
+    part_of_first = ((F.col("doc_id") == F.col("first.doc_id"))
+                     & (F.col("number") < F.col("first.number") + F.when(F.col("number") % 2 == 0, 4).otherwise(2)))
+    repeats = (chunks.join(seen, same).where(~part_of_first)
                .select("doc_id", "number", *same).distinct().join(first_texts, same)
                .groupBy("doc_id").agg(F.collect_list(F.struct("number", "first_text")).alias("repeats"))
                .select(F.col("doc_id").alias("_repeated_id"), F.col("repeats").alias("_repeats")))

@@ -99,6 +99,23 @@ def test_repeated_lines_go_from_later_documents(spark, empty):
     assert line_dedup.remove_repeated_lines(empty).count() == 0
 
 
+def test_short_passages_go_whole(spark):
+    rows, expected = [], {}
+    for size in (2, 3, 4, 5, 6):
+        for k in range(6):
+            seed = 1000 * size + 100 * k
+            passage = [_words(seed + i, 8) for i in range(size)]
+            for copy in (0, 1):
+                own = [_words(seed + 20 + 10 * copy + i, 8) for i in range(4)]
+                rows.append((len(rows), "\n".join([*own[:2], *passage, *own[2:]]), "a", "x"))
+                expected[len(rows) - 1] = "\n".join(own) if copy else rows[-1][1]
+    long = _words(5, 60)
+    rows += [(100, f"one\n{long}\ntwo", "a", "x"), (101, f"three\n{long}", "a", "x"), (102, "so\nso\nso", "a", "x")]
+    expected |= {100: rows[-3][1], 101: "three\n", 102: "so\nso\nso"}
+    cut = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: r.text for r in cut} == expected
+
+
 def test_benchmark_passages_are_found(spark, documents, empty):
     item = " ".join(LONG.split()[50:90])
     benchmark = spark.createDataFrame([(7, item), (8, None), (9, "too short"), (10, _words(99, 30))],
