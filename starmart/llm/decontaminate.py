@@ -109,13 +109,14 @@ def _matches(hashes: np.ndarray, places: np.ndarray, items: _Items,
     best: dict[int, tuple[float, int]] = {}
     places, lengths = items.lengths_at(hashes, places)
     for length, count in zip(*np.unique(lengths, return_counts=True)):
-        # With equal totals, similarity s needs 2s / (1 + s) of the shingles in common.
-        needed = np.ceil(2 * similarity / (1 + similarity) * length - 1e-9)
+        size = min(int(length), len(hashes))
+        # Similarity s needs s / (1 + s) of both totals in common; a short text's window is shorter than the item.
+        needed = np.ceil(similarity / (1 + similarity) * (size + length) - 1e-9)
         if count < needed:
             continue
         hits = np.zeros(len(hashes) + 1, dtype=np.int64)
         hits[places[lengths == length] + 1] = 1
-        hits, size = np.cumsum(hits), min(int(length), len(hashes))
+        hits = np.cumsum(hits)
         for start in np.flatnonzero(hits[size:] - hits[:len(hits) - size] >= needed):
             window = hashes[start:start + size]
             for item in items.index.near(simhash(window)):

@@ -126,6 +126,15 @@ def test_benchmark_passages_are_found(spark, documents, empty):
     assert decontaminate.find_benchmark_passages(documents, benchmark.limit(0)).count() == 0
 
 
+def test_cut_off_benchmark_items_are_found(spark):
+    item = _words(11, 104).split()
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id bigint, text string")
+    # 86 and 70 of the item's 100 shingles.
+    rows = spark.createDataFrame([(1, " ".join(item[:90]), "a", "x"), (2, " ".join(item[:74]), "a", "x")], SCHEMA)
+    found = decontaminate.find_benchmark_passages(rows, benchmark).collect()
+    assert [(r.doc_id, r.similarity) for r in found] == [(1, 0.86)]
+
+
 def test_fingerprint_index_finds_all_within_the_radius():
     rng = np.random.default_rng(2)
     prints = rng.integers(0, 2**63, 500, dtype=np.uint64)
