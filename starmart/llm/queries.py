@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import (decontaminate, licenses, line_dedup, near_join, packing, quality, suffix_dedup,
-                          token_files, toxicity, url_filter)
+from starmart.llm import (decontaminate, html_text, licenses, line_dedup, near_join, packing, quality,
+                          suffix_dedup, token_files, toxicity, url_filter)
 from starmart.llm.storage import new_folder
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -97,3 +97,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 90 % of their 3-word shingles, directly or through others."""
     return near_join.near_duplicate_groups(_table(spark, folder, "documents"), shingle_words=3, percent=90)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page, without what surrounds the article."""
+    return html_text.extract_main_text(_table(spark, folder, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
