@@ -59,6 +59,20 @@ LABELLED_PAGES = """
 1 <p>{12}</p>
 0 <p><a href="/h">{3}</a> <a href="/i">{2}</a></p>
 
+0 <nav><a href="/">{2}</a></nav>
+1 <article><h2><a href="/k">{5}</a></h2>
+1 <ol><li><a href="/l">{3}</a></li>
+1 <li>{2}</li>
+1 <li><a href="/m">{1}</a></li>
+1 <li><a href="/n">{7}</a></li>
+1 <li>{4} <a href="/o">{3}</a></li>
+1 <li>{1}</li>
+1 <li><a href="/p">{2}</a></li>
+1 <li>{11}</li>
+1 <li><a href="/q">{4}</a> <a href="/r">{4}</a></li></ol>
+1 <p>{5}</p></article>
+0 <p>{8}</p>
+
 0 <header>{5}</header>
 1 <main><h1>{5}</h1>
 1 <p>{33}</p>
