@@ -4,7 +4,8 @@ Export files landing in a folder are read with Spark's file source, which
 records every file it has processed in the query's checkpoint: a restarted
 query skips what it already read and never reads a file twice.  Each file is
 parsed exactly as a batch load would parse it (header, quotes, NULL tokens,
-FAILFAST) and conformed to the table's declared schema.
+FAILFAST) and conformed to the table's declared schema.  A stream takes columns by
+position, so a file whose header names other columns, or in another order, fails it.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ def csv_stream(spark: SparkSession, folder: str, table: str,
     reader = (spark.readStream.schema(text_schema(schema))
               .options(**csv_options())
               .option("multiLine", True)
+              .option("enforceSchema", False)
               .option("mode", "FAILFAST")
               .option("pathGlobFilter", "*.csv"))
     if max_files_per_trigger:
