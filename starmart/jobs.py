@@ -7,13 +7,17 @@ job returns a lazy DataFrame; jobs whose purpose is to publish something
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators import checks as C
 from starmart.plans import models
 from starmart.plans import refresh as refresh_plan
 from starmart.plans import reports
-from starmart.plans.suite import ORDER_STATUSES, failing_rows, run_checks
+from starmart.plans.forecast import category_demand
+from starmart.plans.suite import ORDER_STATUSES, run_checks
+from starmart.plans.suite import failed_check_rows as suite_failed_rows
 from starmart.plans.warehouse import MART_MODELS, STAGING_MODELS, Warehouse
 from starmart.session import ensure_checkpoint_dir
 from starmart.sources.publish import attach_table, publish_table
@@ -170,9 +174,10 @@ def check_suite(spark: SparkSession, folder: str) -> DataFrame:
     return run_checks(spark, _built_once(spark, folder))
 
 
-def check_failing_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows that fail a check of the suite, with the check and the row's key."""
-    return failing_rows(spark, _built_once(spark, folder))
+def failed_check_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row or value that fails a check of the suite, with the check and the row's key."""
+    return suite_failed_rows(spark, _built_once(spark, folder))
+
 
 # Reports.
 
@@ -304,6 +309,16 @@ def order_delivery_times(spark: SparkSession, folder: str) -> DataFrame:
     return reports.order_delivery_times(_wh(spark, folder).stg_orders)
 
 
+def open_orders_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Undelivered and overdue orders at the end of each day."""
+    return reports.open_orders_daily(_wh(spark, folder))
+
+
+def review_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The words of reviews with the scores that go with them."""
+    return reports.review_words(_wh(spark, folder))
+
+
 # Publishing.
 def materialize_table(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild ``analytics.dim_sellers`` in full and read it back."""
@@ -340,3 +355,8 @@ def late_delivery_model(spark: SparkSession, folder: str) -> DataFrame:
 def low_review_model(spark: SparkSession, folder: str) -> DataFrame:
     """Probability that each reviewed order gets a score of 1 or 2."""
     return models.low_review_scores(_wh(spark, folder))
+
+
+def category_demand_forecast(spark: SparkSession, folder: str, origin: date = date(2018, 7, 30)) -> DataFrame:
+    """Units that each category will sell in each of the eight weeks from ``origin`` on."""
+    return category_demand(_wh(spark, folder), origin)

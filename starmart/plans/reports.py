@@ -331,6 +331,36 @@ def delivery_performance(wh: Warehouse) -> DataFrame:
                     "avg_delivery_days"))
 
 
+def open_orders_daily(wh: Warehouse) -> DataFrame:
+    """Per day, the orders still undelivered at its end and those of them past their estimated date.
+
+    An order adds one on the day it opens and takes one away on the day it closes; running
+    sums over the calendar give the counts, so no order is spread over its days.
+    Cancelled and unavailable orders, and delivered ones without a delivery time, are left out.
+    """
+    status = F.lower("order_status")
+    opened, due, closed = (F.to_date(c) for c in ("purchased_at", "estimated_delivery_at", "delivered_to_customer_at"))
+    orders = wh.stg_orders.where(
+        ~status.isin("canceled", "unavailable") & ~((status == "delivered") & F.col("delivered_to_customer_at").isNull())
+    ).select(opened.alias("opened"), F.greatest(opened, F.date_add(due, 1)).alias("overdue"), closed.alias("closed"))
+
+    def change(day: str, n_open: int, n_overdue: int, from_day: str) -> Column:
+        lasts = F.col("closed").isNull() | (F.col("closed") > F.col(from_day))
+        return F.struct(F.when(lasts, F.col(day)).alias("day"), F.lit(n_open).alias("n_open"),
+                        F.lit(n_overdue).alias("n_overdue"))
+
+    changes = (orders.select("opened", F.inline(F.array(
+        change("opened", 1, 0, "opened"), change("closed", -1, 0, "opened"),
+        change("overdue", 0, 1, "overdue"), change("closed", 0, -1, "overdue"))))
+        .where("day IS NOT NULL").groupBy("day").agg(F.sum("n_open").alias("n_open"), F.sum("n_overdue").alias("n_overdue")))
+    days = (orders.agg(F.min("opened").alias("first"), F.max("opened").alias("last")).where("first IS NOT NULL")
+            .select(F.explode(F.sequence("first", "last")).alias("day")))
+    # One row for each day of the calendar.
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return days.join(changes, "day", "left").select(
+        "day", *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).cast("bigint").alias(c) for c in ("n_open", "n_overdue")])
+
+
 def order_status_funnel(wh: Warehouse) -> DataFrame:
     """Per order status: orders reaching approval, carrier, delivery, with items."""
     with_items = wh.stg_order_items.select("order_id").distinct().withColumn("has_items", F.lit(True))
@@ -423,6 +453,23 @@ def review_scores_by_category(wh: Warehouse) -> DataFrame:
                  .alias("share_low")))
 
 
+def review_words(wh: Warehouse) -> DataFrame:
+    """Per word of the review titles and messages, how many reviews use it and how they score.
+
+    A word is a run of letters and combining marks, in lower case.  Each review counts once for a word.
+    """
+    def words(text: str) -> Column:
+        found = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"[\p{L}\p{M}]+"), F.lit(0))
+        return F.transform(found, lambda word: F.lower(word))
+
+    reviews = review_rows(wh.raw("order_reviews"), ["review_score", "review_comment_title", "review_comment_message"])
+    used = F.array_union(words("review_comment_title"), words("review_comment_message"))
+    return (reviews.select("review_score", F.explode(used).alias("word"))
+            .groupBy("word").agg(F.count(F.lit(1)).alias("n_reviews"),
+                                 F.count_if(F.col("review_score") <= 2).alias("n_low"),
+                                 F.avg("review_score").alias("avg_score")))
+
+
 def seller_scorecard(wh: Warehouse) -> DataFrame:
     """Per seller: sales, review scores of the orders served, late-delivery share.
 

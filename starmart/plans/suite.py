@@ -270,29 +270,39 @@ def run_checks(spark: SparkSession, models: Mapping[str, DataFrame],
 ROW_KEYS = {
     "stg_customers": ["customer_id"], "stg_orders": ["order_id"], "stg_products": ["product_id"],
     "stg_sellers": ["seller_id"], "stg_order_items": ["order_id", "order_item_id"],
-    "stg_payments": ["order_id", "payment_sequential"], "stg_reviews": ["review_id", "order_id"],
+    "stg_payments": ["order_id", "payment_sequential"], "stg_reviews": ["review_id"],
     "stg_geolocation": ["zip_code_prefix"], "stg_category_translation": ["category_name"],
     "dim_customers": ["customer_id"], "dim_products": ["product_id"], "dim_sellers": ["seller_id"],
     "fact_sales": ["order_id", "order_item_id"], "dim_date": ["date_day"],
 }
+# Tests that give one row for each offending value, and the column that holds it.
+VALUE_COLUMNS = {"unique": "value", "accepted_values": "value", "dates_covered": "missing_date"}
 
 
-def failing_rows(spark: SparkSession, models: Mapping[str, DataFrame],
-                 suite: Sequence[Check] = SUITE) -> DataFrame:
+def _row_key(check: Check) -> Column:
+    """The offending value or tuple, or else the key of the violating row; parts are joined by commas."""
+    if check.test in VALUE_COLUMNS:
+        parts = [VALUE_COLUMNS[check.test]]
+    elif check.test == "unique_combination":
+        parts = check.column_name.split(",")
+    else:
+        parts = ROW_KEYS[check.model]
+    return F.concat_ws(",", *[F.coalesce(F.col(p).cast("string"), F.lit("")) for p in parts])
+
+
+def failed_check_rows(spark: SparkSession, models: Mapping[str, DataFrame],
+                      suite: Sequence[Check] = SUITE) -> DataFrame:
     """(model, test, column_name, row_key) for every violation of a failing check.
 
-    ``row_key`` is a JSON object: the row's key, or the offending value where
-    a check groups rows by value.  Only checks that fail are read again.
+    A check has as many rows as failures in the report; rows that share a key each
+    give one.  A NULL part of a key is empty text.  Only checks that fail are read again.
     """
     report = run_checks(spark, models, suite).where("status = 'fail'").collect()
     failing = {(r["model"], r["test"], r["column_name"]) for r in report}
     found = [spark.createDataFrame([], "model string, test string, column_name string, row_key string")]
     for check in suite:
         if (check.model, check.test, check.column_name) in failing:
-            rows = violations(check, models)
-            key = [c for c in ROW_KEYS[check.model] if c in rows.columns] or rows.columns[:1]
-            found.append(rows.select(
+            found.append(violations(check, models).select(
                 F.lit(check.model).alias("model"), F.lit(check.test).alias("test"),
-                F.lit(check.column_name).alias("column_name"),
-                F.to_json(F.struct(*key), {"ignoreNullFields": "false"}).alias("row_key")))
+                F.lit(check.column_name).alias("column_name"), _row_key(check).alias("row_key")))
     return union_all(found)

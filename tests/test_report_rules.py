@@ -75,3 +75,16 @@ def warehouse(spark):
 def test_report(warehouse, name):
     assert_same_rows([tuple(r) for r in getattr(reports, name)(warehouse).collect()],
                      [tuple(r) for r in EXPECTED[name]])
+
+
+def test_words_are_letters_with_their_marks(spark):
+    reviews = [
+        ("r1", "o1", 1, "Rápido", "muy RÁPIDO! 2x rapido\r\nno-llega😀ya", None, None),
+        ("r1", "o1", 1, "Rápido", "muy RÁPIDO! 2x rapido\r\nno-llega😀ya", None, None),
+        ("r1", "o2", 4, None, "muy él", None, None), ("r2", "o3", 5, " ", None, None, None),
+    ]
+    table = spark.createDataFrame(reviews, RAW_SCHEMAS["order_reviews"])
+    found = {r.word: tuple(r)[1:] for r in reports.review_words(Warehouse({"order_reviews": table})).collect()}
+    once = (1, 1, 1.0)
+    assert found == {"rápido": once, "rapido": once, "muy": (2, 1, 2.5), "x": once, "no": once, "llega": once,
+                     "ya": once, "él": (1, 0, 4.0)}

@@ -6,9 +6,14 @@ import os
 import uuid
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from starmart.plans import staging
 from starmart.session import unique_name
 from starmart.sources.publish import qualified
+from starmart.sources.schemas import RAW_SCHEMAS
+from starmart.streaming import bounded_facts
+from starmart.streaming.bounded_facts import build_bounded_fact_stream, read_fact
 from starmart.streaming.daily import count_orders_per_day
 from starmart.streaming.ingest import ingest_files
 
@@ -196,3 +201,89 @@ def test_new_fact_rows_replace_stored_ones_whatever_their_position(spark):
     merge_fact_rows(spark, spark.createDataFrame([("k", 5.0, 0)], schema), "fact", db, "position")
     rows = spark.table(qualified(db, "fact")).select("sales_key", "price").collect()
     assert sorted(map(tuple, rows)) == [("k", 5.0), ("m", 3.0)]
+
+
+def test_a_file_with_columns_in_another_order_fails(spark, scratch_dir):
+    landing = f"{scratch_dir}/landing"
+    swapped = "order_id,order_item_id,seller_id,product_id,shipping_limit_date,freight_value,price\n"
+    _land(landing, "swapped.csv", swapped + _item(1), 0)
+    with pytest.raises(StreamingQueryException):
+        ingest_files(spark, landing, "order_items", f"{scratch_dir}/t", f"{scratch_dir}/cp")
+
+
+def _dated_item(order: int, ts: str) -> str:
+    return f"o{order},1,p,s,{ts},1.5,1.0\n"
+
+
+@pytest.fixture()
+def lagging(spark, scratch_dir):
+    """Orders and items that arrive in waves, some far apart in arrival, in event time, or in both."""
+    orders, items = f"{scratch_dir}/orders", f"{scratch_dir}/items"
+    waves = [
+        [(orders, ORDERS_HEADER + _order(1, "2018-01-01 00:00:00") + _order(2, "2018-01-02 00:00:00")),
+         (items, ITEMS_HEADER + _dated_item(1, "2018-01-03 00:00:00") + _dated_item(5, "2018-01-04 00:00:00"))],
+        [(orders, ORDERS_HEADER + _order(3, "2018-06-01 00:00:00")), (items, ITEMS_HEADER + _dated_item(3, "2018-01-05 00:00:00"))],
+        # Order 2 is forgotten by now; order 5 comes months after its item.
+        [(items, ITEMS_HEADER + _dated_item(2, "2018-06-02 00:00:00") * 2 + _dated_item(9, "2018-06-02 00:00:00")),
+         (orders, ORDERS_HEADER + _order(5, "2018-01-01 00:00:00"))],
+        [(items, ITEMS_HEADER + _dated_item(1, "2018-06-03 00:00:00"))],
+    ]
+    landed = []
+
+    def land(wave: int) -> None:
+        for folder, text in waves[wave]:
+            landed.append(text)
+            _land(folder, f"{len(landed)}.csv", text, len(landed))
+
+    def run() -> list[str]:
+        build_bounded_fact_stream(spark, orders, items, f"{scratch_dir}/fact", f"{scratch_dir}/cp", max_files_per_trigger=1)
+        return sorted(r.order_id for r in read_fact(spark, f"{scratch_dir}/fact").collect())
+    return land, run
+
+
+def test_bounded_stream_finds_every_match_before_each_run_ends(lagging):
+    land, run = lagging
+    expected = [["o1"], ["o1", "o3"], ["o1", "o2", "o2", "o3", "o5"], ["o1", "o1", "o2", "o2", "o3", "o5"]]
+    for wave, rows in enumerate(expected):
+        land(wave)
+        assert run() == rows
+    assert run() == expected[-1]
+
+
+@pytest.mark.parametrize("stop_at", [1, 2, 3])
+def test_bounded_stream_emits_nothing_twice_after_a_crash(lagging, monkeypatch, stop_at):
+    land, run = lagging
+    land(0)
+    run()
+    land(1)
+    land(2)
+    write, calls = bounded_facts._Rows.write_step, []
+
+    def stop_after_writing(self, *step):
+        write(self, *step)
+        calls.append(step)
+        if len(calls) == stop_at:
+            raise OSError("stopped")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(bounded_facts._Rows, "write_step", stop_after_writing)
+        with pytest.raises(Exception, match="stopped"):
+            run()
+    land(3)
+    assert run() == ["o1", "o1", "o2", "o2", "o3", "o5"]
+
+
+def test_bounded_stream_forgets_rows_beyond_the_lag(spark, lagging, scratch_dir):
+    land, run = lagging
+    for wave in range(3):
+        land(wave)
+    run()
+    rows = bounded_facts._Rows(spark, f"{scratch_dir}/fact", f"{scratch_dir}/cp", 30, stg_orders_schema(spark))
+    last = rows.last_batch()
+    since = rows.event_time(last) - rows.lag
+    assert [r.order_id for r in rows.orders(last, since).collect()] == ["o3"]
+    assert [r.order_id for r in rows.items(last, set_aside=False).collect()] == ["o9"]
+
+
+def stg_orders_schema(spark):
+    return staging.stg_orders(spark.createDataFrame([], RAW_SCHEMAS["shop_orders"])).schema
