@@ -1,10 +1,11 @@
 """Removal of passages of lines that other documents have too.
 
-Every long line is a chunk, and so are every two neighbouring lines that are not both long.
-A chunk depends on nothing around it, so a passage is found wherever it stands, and
-chunks that overlap cover it from its first line to its last.  A chunk that was seen
-before stays only in the document with the smallest doc_id; it is removed from the
-others after its bytes were compared with the first copy's.
+Every line of ``MIN_BYTES`` is a chunk, and so are every two neighbouring lines that are not both
+that long.  A chunk depends on nothing around it, so a passage is found wherever it stands,
+and chunks that overlap cover it from its first line to its last.  Chunks that an earlier
+document has are joined to runs after their bytes were compared with the first copy's.  A run
+of ``MIN_BYTES`` or more is a repeated passage and stays only in the document with the smallest
+doc_id; shorter ones, such as two lines that many programs share, are nobody's copy and stay.
 """
 
 from __future__ import annotations
@@ -21,8 +22,9 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from starmart.llm.storage import stored
 from starmart.llm.words import EXACT, LINES, Words, mix, slices, utf8, words
+from starmart.session import unique_name
 
-LONG_LINE = 200  # bytes from which a line is a passage of its own
+MIN_BYTES = 80  # the shortest passage that is removed
 
 
 @dataclass
@@ -51,7 +53,7 @@ class _Chunks:
 def _chunks(data: np.ndarray, offsets: np.ndarray) -> _Chunks:
     """Blank lines between two lines belong to their chunk."""
     lines = words(data, offsets, LINES, EXACT)
-    is_long = lines.end - lines.start >= LONG_LINE
+    is_long = lines.end - lines.start >= MIN_BYTES
     # Two long lines are found one by one.
     pairs = np.flatnonzero((lines.row[1:] == lines.row[:-1]) & ~(is_long[1:] & is_long[:-1]))
     long = np.flatnonzero(is_long)
@@ -85,35 +87,42 @@ def _read_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["hash", "bytes", "first_text"])
 
 
-def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text"):
-        data, offsets = utf8(batch.column("text"))
-        found = _chunks(data, offsets)
-        lines, start, end = found.lines, found.start, found.end
-        bounds = np.searchsorted(found.row, np.arange(batch.num_rows + 1))
-        texts, removed = [None] * batch.num_rows, np.zeros(batch.num_rows, dtype=np.int64)
-        for row, repeats in enumerate(batch.column("_repeats")):
-            if not repeats.is_valid:
-                continue
-            # Rows that share a doc_id may have different chunks of one number.
-            firsts = {(x["number"], x["first_text"]) for x in repeats.as_py()}
-            gone = np.zeros(lines.first[row + 1] - lines.first[row] + 2, dtype=bool)
-            for k in range(bounds[row], bounds[row + 1]):
-                if (int(found.number[k]), data[start[k]:end[k]].tobytes()) in firsts:
-                    gone[found.first[k] - lines.first[row] + 1:found.last[k] - lines.first[row] + 2] = True
-            edges = np.flatnonzero(gone[1:] != gone[:-1]) + lines.first[row]
-            done, parts = offsets[row], []
-            for a, b in zip(edges[::2], edges[1::2]):
-                parts.append(data[done:lines.start[a]].tobytes())
-                # The line break after a removed passage goes with it.
-                done = min(lines.end[b - 1] + 1, offsets[row + 1])
-            parts.append(data[done:offsets[row + 1]].tobytes())
-            texts[row], removed[row] = b"".join(parts).decode("utf-8"), len(edges) // 2
-        columns = {name: batch.column(name) for name in batch.schema.names if name != "_repeats"}
-        columns["text"] = pc.if_else(pa.array(removed == 0), batch.column("text").cast(pa.string()),
-                                     pa.array(texts, pa.string()))
-        columns["n_removed_chunks"] = pa.array(removed)
-        yield pa.RecordBatch.from_pydict(columns)
+def _remover(repeated: str):
+    """Cuts out the passages that the column named ``repeated`` lists."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            data, offsets = utf8(batch.column("text"))
+            found = _chunks(data, offsets)
+            lines, start, end = found.lines, found.start, found.end
+            bounds = np.searchsorted(found.row, np.arange(batch.num_rows + 1))
+            texts, removed = [None] * batch.num_rows, np.zeros(batch.num_rows, dtype=np.int64)
+            for row, repeats in enumerate(batch.column(repeated)):
+                if not repeats.is_valid:
+                    continue
+                # Rows that share a doc_id may have different chunks of one number.
+                firsts = {(x["number"], x["first_text"]) for x in repeats.as_py()}
+                gone = np.zeros(lines.first[row + 1] - lines.first[row] + 2, dtype=bool)
+                for k in range(bounds[row], bounds[row + 1]):
+                    if (int(found.number[k]), data[start[k]:end[k]].tobytes()) in firsts:
+                        gone[found.first[k] - lines.first[row] + 1:found.last[k] - lines.first[row] + 2] = True
+                edges = np.flatnonzero(gone[1:] != gone[:-1]) + lines.first[row]
+                done, parts = offsets[row], []
+                for a, b in zip(edges[::2], edges[1::2]):
+                    if lines.end[b - 1] - lines.start[a] < MIN_BYTES:
+                        continue
+                    parts.append(data[done:lines.start[a]].tobytes())
+                    # The line break after a removed passage goes with it.
+                    done = min(lines.end[b - 1] + 1, offsets[row + 1])
+                if parts:
+                    removed[row] = len(parts)
+                    parts.append(data[done:offsets[row + 1]].tobytes())
+                    texts[row] = b"".join(parts).decode("utf-8")
+            columns = {name: batch.column(name) for name in batch.schema.names if name != repeated}
+            columns["text"] = pc.if_else(pa.array(removed == 0), batch.column("text").cast(pa.string()),
+                                         pa.array(texts, pa.string()))
+            columns["n_removed_chunks"] = pa.array(removed)
+            yield pa.RecordBatch.from_pydict(columns)
+    return run
 
 
 def remove_repeated_lines(documents: DataFrame) -> DataFrame:
@@ -127,6 +136,7 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     documents = documents.drop("n_removed_chunks")
     texts = documents.where("doc_id is not null").select("doc_id", "text")
     same = ["hash", "bytes"]
+    repeated_id, repeated = unique_name("id_"), unique_name("repeats_")  # no column of the table is named so
     chunks = stored(texts.mapInArrow(_find, "doc_id bigint, number bigint, hash bigint, bytes bigint"))
     seen = stored(chunks.groupBy(*same).agg(
         F.min(F.struct("doc_id", "number")).alias("first"), F.max(F.struct("doc_id", "number")).alias("last"))
@@ -140,10 +150,10 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     repeats = (chunks.join(seen, same).where(~part_of_first)
                .select("doc_id", "number", *same).distinct().join(first_texts, same)
                .groupBy("doc_id").agg(F.collect_list(F.struct("number", "first_text")).alias("repeats"))
-               .select(F.col("doc_id").alias("_repeated_id"), F.col("repeats").alias("_repeats")))
-    joined = documents.join(repeats, documents["doc_id"] == F.col("_repeated_id"), "left").drop("_repeated_id")
+               .select(F.col("doc_id").alias(repeated_id), F.col("repeats").alias(repeated)))
+    joined = documents.join(repeats, documents["doc_id"] == F.col(repeated_id), "left").drop(repeated_id)
     schema = StructType([*documents.schema.fields, StructField("n_removed_chunks", LongType())])
-    return joined.mapInArrow(_remove, schema)
+    return joined.mapInArrow(_remover(repeated), schema)
 
 
 def distinct_passages(documents: DataFrame) -> DataFrame:

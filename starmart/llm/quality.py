@@ -5,8 +5,11 @@ across documents: lines are lower-cased, trimmed and hashed, the distinct docume
 carry each line are counted per source, lines above the limit are taken out,
 and a document of which too little is left is rejected.
 
-Exact copies of one document must not make its own lines look like boilerplate,
-so documents of a source with equal texts count once.
+Copies of one document must not make its own lines look like boilerplate.  Exact copies in a source
+count once.  Near copies share nearly all their words, while documents that only share
+a menu or footer have words of their own.  So for each frequent line, the documents that carry it are compared by
+min-hashes of their word shingles: the share of different min-hashes is about the share of
+words that they don't have in common.  A line whose carriers are near copies is left in.
 """
 
 from __future__ import annotations
@@ -22,11 +25,14 @@ WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 # A line is boilerplate when more than this share of a source's distinct
-# documents carry it, and more than a handful.  In a large source a smaller
-# share is enough, once this many documents carry the line.
+# documents carry it, and more than a handful.
 MAX_LINE_SHARE = 0.02
 HANDFUL = 5
-MAX_LINE_DOCUMENTS = 10_000
+# Near copies have at least 0.8 of all their shingles in common, so at most 0.11 are a document's own.
+NEAR_COPY_SHARE = 0.12
+SHINGLE = 5
+# Arbitrary constants; each gives the shingles' hashes another order.
+_ORDERS = [k * 0x9E3779B97F4A7C15 % 2**63 for k in range(1, 9)]
 # A document is depleted when less than this share of its characters is left.
 MIN_CHARACTERS_LEFT = 0.3
 
@@ -72,8 +78,8 @@ def _text_statistics(text: Column) -> Column:
         _repeated_words(h).alias("n_repeat_words"))))
 
 
-def boilerplate_lines(documents: DataFrame) -> DataFrame:
-    """Per source, the keys of the lines that too many of its distinct texts carry."""
+def _frequent_lines(documents: DataFrame) -> DataFrame:
+    """(source, line, documents): the keys of lines that too many distinct texts of a source carry."""
     text = F.coalesce("text", F.lit(""))
     keys = F.array_distinct(F.filter(_line_keys(F.split(text, "\n", -1)), lambda x: x.isNotNull()))
     # The null line stands for the text itself, so its count is that of the source's texts.
@@ -84,8 +90,38 @@ def boilerplate_lines(documents: DataFrame) -> DataFrame:
         .where(F.col("line").isNull() | (F.col("documents") > HANDFUL)))
     sources = counts.where("line is null").select("source", F.col("documents").alias("all_documents"))
     return (counts.where("line is not null").join(sources, "source")
-            .where((F.col("documents") > MAX_LINE_SHARE * F.col("all_documents"))
-                   | (F.col("documents") > MAX_LINE_DOCUMENTS))
+            .where(F.col("documents") > MAX_LINE_SHARE * F.col("all_documents"))
+            .select("source", "line", "documents"))
+
+
+def _min_hashes(text: Column) -> Column:
+    """The smallest shingle hash of a text in each of several orders."""
+    def shingles(hashes: Column) -> Column:
+        return F.transform(indexes(F.greatest(F.size(hashes) - (SHINGLE - 1), F.lit(1))),
+                           lambda i: F.xxhash64(*[F.get(hashes, i + k) for k in range(SHINGLE)]))
+
+    words = F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))
+    return let(let(F.transform(words, lambda x: F.xxhash64(x)), shingles), lambda h: F.array(*[
+        F.array_min(F.transform(h, lambda x, order=order: x.bitwiseXOR(F.lit(order)))) for order in _ORDERS]))
+
+
+def boilerplate_lines(documents: DataFrame) -> DataFrame:
+    """Per source, the keys of the lines that too many different documents carry.
+
+    A line in over 2 % of a source's documents: there are at most 50 times as many as a document has lines.
+    """
+    frequent = stored(_frequent_lines(documents))
+    candidates = stored(frequent.groupBy("source").agg(F.collect_list("line").alias("lines")))
+    text = F.coalesce("text", F.lit(""))
+    carriers = (documents.select(F.coalesce("source", F.lit("")).alias("source"), text.alias("text"))
+                .join(candidates, "source")
+                .select("source", "text", F.array_intersect(_line_keys(F.split("text", "\n", -1)), "lines").alias("lines"))
+                .where(F.size("lines") > 0).select("source", "lines", _min_hashes(F.col("text")).alias("hashes")))
+    different = (carriers.select("source", F.explode("lines").alias("line"), "hashes")
+                 .select("source", "line", F.posexplode("hashes").alias("order", "hash")).distinct()
+                 .groupBy("source", "line").agg((F.count(F.lit(1)) / len(_ORDERS)).alias("different")))
+    return (frequent.join(different, ["source", "line"])
+            .where(F.col("different") > 1 + NEAR_COPY_SHARE * (F.col("documents") - 1))
             .groupBy("source").agg(F.collect_list("line").alias("lines")))
 
 
@@ -109,22 +145,22 @@ def _visible(lines: Column) -> Column:
 
 
 def _judged(documents: DataFrame) -> DataFrame:
-    """``documents`` with the structs ``_cut`` and ``_statistics`` and the verdicts ``_base_failed`` and ``_kept``."""
+    """Each row of ``documents`` as the struct ``row``, with ``cut``, ``statistics``, ``base_failed`` and ``kept``."""
     # Stored, so that Spark knows how small the list is before it plans the join.
-    common = stored(boilerplate_lines(documents)).select(
-        F.col("source").alias("_source"), F.col("lines").alias("_boilerplate"))
-    text = F.coalesce(documents["text"], F.lit(""))
-    parts = (documents.join(common, F.coalesce(documents["source"], F.lit("")) == F.col("_source"), "left")
-             .select(*[documents[c] for c in documents.columns], _text_statistics(text).alias("_statistics"),
-                     _without_boilerplate(text, F.col("_boilerplate")).alias("_cut")))
-    base_failed = ((F.col("_statistics.n_words") < MIN_WORDS)
-                   | (100 * F.col("_statistics.n_repeat_words") > MAX_REPEAT_PERCENT * F.col("_statistics.n_words")))
-    depleted = F.col("_cut.left") < MIN_CHARACTERS_LEFT * F.col("_cut.characters")
-    return parts.withColumns({"_base_failed": base_failed, "_kept": ~base_failed & ~depleted})
+    common = stored(boilerplate_lines(documents))
+    text = F.coalesce("row.text", F.lit(""))
+    parts = (documents.select(F.struct("*").alias("row"), F.coalesce("source", F.lit("")).alias("source"))
+             .join(common, "source", "left")
+             .select("row", _text_statistics(text).alias("statistics"),
+                     _without_boilerplate(text, F.col("lines")).alias("cut")))
+    base_failed = ((F.col("statistics.n_words") < MIN_WORDS)
+                   | (100 * F.col("statistics.n_repeat_words") > MAX_REPEAT_PERCENT * F.col("statistics.n_words")))
+    depleted = F.col("cut.left") < MIN_CHARACTERS_LEFT * F.col("cut.characters")
+    return parts.withColumns({"base_failed": base_failed, "kept": ~base_failed & ~depleted})
 
 
 def _text_left() -> Column:
-    return F.when(F.col("text").isNotNull(), F.col("_cut.text"))
+    return F.when(F.col("row.text").isNotNull(), F.col("cut.text"))
 
 
 def quality_rules(documents: DataFrame) -> DataFrame:
@@ -136,10 +172,11 @@ def quality_rules(documents: DataFrame) -> DataFrame:
     its own; rows may repeat a doc_id.
     """
     return _judged(documents).select(
-        "doc_id", "_statistics.*", F.col("_base_failed").alias("base_failed"), F.col("_kept").alias("kept"),
-        F.col("_cut.n_lines").alias("n_boilerplate_lines"), _text_left().alias("text"))
+        "row.doc_id", "statistics.*", "base_failed", "kept", F.col("cut.n_lines").alias("n_boilerplate_lines"),
+        _text_left().alias("text"))
 
 
 def passing_documents(documents: DataFrame) -> DataFrame:
     """The rows that ``quality_rules`` keeps, their texts without boilerplate; rows without doc_id are judged too."""
-    return _judged(documents).where("_kept").withColumn("text", _text_left()).select(documents.columns)
+    return _judged(documents).where("kept").select(*[
+        _text_left().alias(c) if c == "text" else F.col(f"row.`{c}`") for c in documents.columns])

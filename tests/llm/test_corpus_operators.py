@@ -207,6 +207,40 @@ def test_a_footer_of_few_documents_is_boilerplate(spark):
     assert {k for k, r in got.items() if r.n_boilerplate_lines} == {k for k, r in got.items() if not r.kept} == set(range(8))
 
 
+@pytest.mark.parametrize("n_copies", [8, 60])
+def test_near_copies_are_no_boilerplate(spark, n_copies):
+    """Copies with another word here and there stay, while a footer of different documents goes."""
+    lines = [_words(300 + k, 20) for k in range(10)]
+    footer = "Imprint | Contact | " + _words(6, 5)
+
+    def copy(k: int) -> str:
+        edited = list(lines)
+        edited[k % 10] = edited[k % 10].replace(edited[k % 10][:5], f"edit{k}", 1)
+        return "\n".join(edited)
+
+    rows = [(k, copy(k), "a", "x") for k in range(n_copies)]
+    rows += [(1000 + k, _words(1000 + k, 60) + ("\n" + footer if k % 4 == 0 else ""), "a", "x") for k in range(200)]
+    got = {r.doc_id: r for r in quality.quality_rules(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert all(got[k].kept and got[k].text == rows[k][1] for k in range(n_copies))
+    assert all(got[r[0]].kept and footer not in got[r[0]].text for r in rows[n_copies:])
+
+
+def test_short_lines_that_programs_share_stay(spark):
+    # Made-up programs: the pair of lines is common, the functions are not.
+    pair = "    if x:\n        return 1"
+    rows = [(k, f"def f{k}(x):\n{pair}\n    return {k}", "a", "x") for k in range(5)]
+    cut = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, SCHEMA))
+    assert {r.doc_id: r.text for r in cut.collect()} == {r[0]: r[1] for r in rows}
+
+
+def test_clashing_names_are_kept(spark):
+    names = ["repeats", "_repeats", "_source", "_cut", "row", "lines", "line", "kept", "statistics"]
+    rows = spark.createDataFrame([(1, _words(1, 40), "a", *names)],
+                                 "doc_id bigint, text string, source string, " + ", ".join(f"{n} string" for n in names))
+    for kept in (quality.passing_documents(rows), line_dedup.distinct_passages(rows)):
+        assert kept.columns == rows.columns and [tuple(r) for r in kept.collect()] == [tuple(rows.first())]
+
+
 def test_kept_texts_lose_their_boilerplate_lines(spark):
     own = [f"{_words(100 + k, 25)}\n\n{_words(200 + k, 25)}" for k in range(20)]
     rows = [(k, f"Home | About\n{text}\n  home | ABOUT ", "a", "x") for k, text in enumerate(own)]
