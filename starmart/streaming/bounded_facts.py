@@ -5,8 +5,8 @@ Event time is the latest time seen in either stream: purchase time for orders,
 shipping limit for items.  Once it has moved more than ``max_lag_days`` past a row,
 micro-batches no longer look at that row:
 
-* Orders are appended once to a log with a folder for each purchase date.  A batch joins its items to
-  the recent dates only; older folders are pruned from the scan.
+* Orders are appended once to a log with a folder for each purchase month.  A batch joins its items to
+  the recent orders only; older folders are pruned from the scan.
 * Items without an order wait in a small table that each batch writes anew.  Items that
   waited too long are set aside.
 
@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starmart.functions.columns import month_start
 from starmart.plans import marts, staging
 from starmart.sources.publish import hadoop_path
 from starmart.streaming.sources import csv_stream, run_to_completion
@@ -78,10 +79,10 @@ class _Rows:
     def orders(self, up_to: int, since: datetime | None = None) -> DataFrame:
         """The logged orders of all batches up to one, or only those bought since a time."""
         schema = T.StructType([*self.order_schema.fields, T.StructField("batch_id", T.LongType()),
-                               T.StructField("purchase_day", T.DateType())])
+                               T.StructField("purchase_month", T.DateType())])
         log = self.spark.read.schema(schema).parquet(self.order_log).where(F.col("batch_id") <= up_to)
         if since is not None:
-            log = log.where((F.col("purchase_day") >= F.lit(since.date())) & (F.col("purchased_at") >= _wall_clock(since)))
+            log = log.where((F.col("purchase_month") >= F.lit(since.date().replace(day=1))) & (F.col("purchased_at") >= _wall_clock(since)))
         return log.select(self.order_schema.names)
 
     def items(self, batch_id: int, set_aside: bool) -> DataFrame | None:
@@ -117,8 +118,8 @@ class _Rows:
             times = batch.agg(F.max(F.greatest("order.purchased_at", "item.shipping_limit_date"))).first()[0]
             now = max((t for t in (before, times) if t is not None), default=None)
             (batch.where("order IS NOT NULL").select("order.*")
-             .withColumn("purchase_day", F.to_date("purchased_at"))
-             .write.mode("overwrite").partitionBy("purchase_day")
+             .withColumn("purchase_month", month_start("purchased_at"))
+             .write.mode("overwrite").partitionBy("purchase_month")
              .parquet(f"{self.order_log}/batch_id={batch_id}"))
             items = batch.where("item IS NOT NULL").select("item.*")
             waiting = self.items(batch_id - 1, set_aside=False)
