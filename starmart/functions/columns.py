@@ -75,6 +75,18 @@ def money(c: str | Column) -> Column:
     return strict_cast(c, MONEY_TYPE, "amount does not fit decimal(18,2)")
 
 
+def is_wall_clock(c: str | Column) -> Column:
+    """Whether :func:`wall_clock` can read a text; NULL for NULL."""
+    col = _col(c)
+    return F.when(col.isNotNull(), col.rlike(WALL_CLOCK_FORM) & col.try_cast("timestamp_ntz").isNotNull())
+
+
+def is_money(c: str | Column) -> Column:
+    """Whether :func:`money` can convert a number; NULL for NULL."""
+    col = _col(c)
+    return F.when(col.isNotNull(), col.try_cast(MONEY_TYPE).isNotNull())
+
+
 def month_start(c: str | Column) -> Column:
     """First day of the month of a date or timestamp, as a date."""
     return F.trunc(_col(c).cast("date"), "month")

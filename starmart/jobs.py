@@ -12,10 +12,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators import checks as C
-from starmart.plans import models
+from starmart.plans import models, quarantine
 from starmart.plans import refresh as refresh_plan
 from starmart.plans import reports
 from starmart.plans.forecast import category_demand
+from starmart.plans.profile import profile_tables
+from starmart.plans.promise import delivery_promises
 from starmart.plans.suite import ORDER_STATUSES, run_checks
 from starmart.plans.suite import failed_check_rows as suite_failed_rows
 from starmart.plans.warehouse import MART_MODELS, STAGING_MODELS, Warehouse
@@ -341,6 +343,18 @@ def build_models(spark: SparkSession, folder: str) -> DataFrame:
     return refresh_plan.build_models(spark, RAW_DB, STAGING_DB, ANALYTICS_DB)
 
 
+def quarantine_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the warehouse from the sound rows of the raw tables; report kept rows and rows set aside."""
+    register_raw_tables(spark, folder, RAW_DB)
+    return quarantine.quarantine_refresh(spark, RAW_DB)
+
+
+def profile_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Gaps, distinct values, most frequent value and range of every raw column."""
+    wh = _wh(spark, folder)
+    return profile_tables(spark, {table: wh.raw(table) for table in RAW_TABLES})
+
+
 def seller_buyer_components(spark: SparkSession, folder: str) -> DataFrame:
     """Connected trading communities of persons and sellers."""
     return reports.seller_buyer_components(_wh(spark, folder))
@@ -360,3 +374,8 @@ def low_review_model(spark: SparkSession, folder: str) -> DataFrame:
 def category_demand_forecast(spark: SparkSession, folder: str, origin: date = date(2018, 7, 30)) -> DataFrame:
     """Units that each category will sell in each of the eight weeks from ``origin`` on."""
     return category_demand(_wh(spark, folder), origin)
+
+
+def delivery_promise(spark: SparkSession, folder: str, origin: date = date(2018, 7, 1)) -> DataFrame:
+    """The delivery date to promise for every order bought on or after ``origin``."""
+    return delivery_promises(_wh(spark, folder), origin)

@@ -145,12 +145,14 @@ def violations(check: Check, models: Mapping[str, DataFrame]) -> DataFrame:
     raise ValueError(f"unknown test {check.test!r}")
 
 
-def _violates(check: Check) -> Column:
-    """True for a row that violates a row-level check (NULL counts as passing)."""
+def violates(check: Check) -> Column:
+    """True for a row that violates a check which looks at single rows (NULL counts as passing)."""
     if check.test == "not_null":
         return F.col(check.column_name).isNull()
     if check.test == "expression_is_true":
         return ~F.expr(check.predicate)
+    if check.test == "accepted_values":
+        return ~F.col(check.column_name).isin(*check.values)
     if check.test == "approved_after_purchased":
         return F.col("approved_at") < F.col("purchased_at")
     if check.test == "total_amount":
@@ -161,7 +163,7 @@ def _violates(check: Check) -> Column:
 
 def _row_level_counts(model: str, df: DataFrame, group: Sequence[tuple[int, Check]]) -> DataFrame:
     """All row-level checks of one model in a single aggregate, one row each."""
-    counts = [F.count_if(_violates(check)) for _, check in group]
+    counts = [F.count_if(violates(check)) for _, check in group]
     agg = df.agg(*[c.alias(f"c{i}") for i, c in enumerate(counts)])
     return _explode_counts(model, agg, group)
 

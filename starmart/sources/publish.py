@@ -112,12 +112,16 @@ def switch_location(spark: SparkSession, database: str, name: str, location: str
 
 
 def create_table_at(spark: SparkSession, database: str, name: str, location: str,
-                    partition_by: list[str] | None = None) -> None:
-    """Register a new table over a written folder; fails if the name is taken."""
-    parts = ""
+                    partition_by: list[str] | None = None, schema: T.StructType | None = None) -> None:
+    """Register a new table over a written folder; fails if the name is taken.
+
+    A partitioned table needs its ``schema``.
+    """
+    columns = parts = ""
     if partition_by:
+        columns = " (" + ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields) + ")"
         parts = " PARTITIONED BY (" + ", ".join(quote(c) for c in partition_by) + ")"
-    spark.sql(f"CREATE TABLE {qualified(database, name)} USING parquet{parts} "
+    spark.sql(f"CREATE TABLE {qualified(database, name)}{columns} USING parquet{parts} "
               f"LOCATION '{location}'")
     if partition_by:
         spark.sql(f"MSCK REPAIR TABLE {qualified(database, name)}")
@@ -143,7 +147,7 @@ def publish_table(df: DataFrame, name: str, database: str | None = None,
             return f"{db}.{name}"
         retire_table(spark, db, name)
     try:
-        create_table_at(spark, db, name, location, partition_by)
+        create_table_at(spark, db, name, location, partition_by, df.schema)
     except Exception:
         remove_own_folder(spark, location)
         raise
