@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from raw_tables import RAW_TABLES, data_dir
-from starmart.plans.promise import delivery_promises
+from starmart.plans.promise import best_grouping, delivery_promises
 from starmart.plans.warehouse import Warehouse, read_parquet_exports
 
 ORIGIN = date(2018, 7, 1)
@@ -48,3 +48,16 @@ def test_without_past_deliveries_the_estimate_is_promised(spark, sf001):
     wh = Warehouse(raw | {"shop_orders": new})
     want = {r.order_id: max(r.estimated_delivery_at, r.purchased_at).date() for r in wh.stg_orders.collect()}
     assert dict(map(tuple, delivery_promises(wh, ORIGIN).collect())) == want
+
+
+@pytest.mark.parametrize("days, grouping", [
+    (lambda to, sender: 12, ()),
+    (lambda to, sender: 30 if to == "AM" else 5, ("customer_state",)),
+    (lambda to, sender: 5 if to == sender else 30, ("customer_state", "seller_state"))])
+def test_orders_are_grouped_by_what_delivery_depends_on(spark, days, grouping):
+    """Made-up orders, one a day for each route."""
+    rows = [(to, sender, day, day + timedelta(days=days(to, sender)))
+            for day in (date(2017, 6, 1) + timedelta(days=k) for k in range(360))
+            for to in ("AM", "SP") for sender in ("AM", "SP")]
+    past = spark.createDataFrame(rows, "customer_state string, seller_state string, bought date, delivered date")
+    assert best_grouping(past.withColumn("estimated", F.lit(None).cast("date")), ORIGIN) == grouping
