@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import is_money, is_wall_clock
+from starmart.operators.keys import few_or_many
 from starmart.plans.refresh import ANALYTICS_DB, STAGING_DB, publish_marts, publish_staging, published_models
 from starmart.plans.staging import STAGING_SOURCES, stage
 from starmart.plans.suite import SUITE, run_checks, violates
@@ -57,13 +58,17 @@ def _checked(model: str, raw: DataFrame) -> DataFrame:
     return staged.withColumn("reason", F.coalesce("unreadable", _reason(broken)))
 
 
-def _with_needs(spark: SparkSession, rows: DataFrame, table: str, accepted_db: str) -> DataFrame:
-    """Add a reason to rows that need one which was not kept.  Kept keys are unique, so no row multiplies."""
+def _with_needs(rows: DataFrame, table: str, raw: DataFrame, accepted_db: str) -> DataFrame:
+    """Add a reason to rows that need one which was not kept.
+
+    Only keys are shuffled to find those that are missing; usually they are few.
+    """
     missing = []
     for key, parent in _NEEDS.get(table, ()):
-        kept = spark.table(qualified(accepted_db, parent)).select(key, F.lit(True).alias(f"_has_{key}"))
-        rows = rows.join(kept, key, "left")
-        missing.append((F.col(f"_has_{key}").isNull(), f"no {key} in {parent}"))
+        kept = raw.sparkSession.table(qualified(accepted_db, parent)).select(key)
+        lacking = few_or_many(raw.select(key).distinct().join(kept, key, "left_anti"))
+        rows = rows.join(lacking.withColumn(f"_lacks_{key}", F.lit(True)), key, "left")
+        missing.append((F.col(f"_lacks_{key}"), f"no {key} in {parent}"))
     return rows.withColumn("reason", F.coalesce("reason", _reason(missing)))
 
 
@@ -72,24 +77,29 @@ def _unique_keys(model: str) -> list[str]:
             for k in c.column_name.split(",")]
 
 
-def split_rows(spark: SparkSession, model: str, raw: DataFrame, accepted_db: str) -> tuple[DataFrame, DataFrame]:
+def split_rows(model: str, raw: DataFrame, accepted_db: str) -> tuple[DataFrame, DataFrame]:
     """The kept rows of one raw table, and those set aside with their ``reason``.
 
-    The tables that its rows need must be in ``accepted_db`` already.  One of several rows with the same key is
-    found by the least row number of the key, which is combined before the shuffle: a key with a
-    third of all rows is no burden.
+    The tables that its rows need must be in ``accepted_db`` already.  Keys that several rows share are
+    found first, so that only rows with such a key are stored and compared; all others go straight to
+    their table.  One of several rows with the same key is found by the least row number of the
+    key, which is combined before the shuffle: a key with a third of all rows is no burden.
     """
-    rows = _with_needs(spark, _checked(model, raw), STAGING_SOURCES[model], accepted_db)
     keys = _unique_keys(model)
+    rows = _with_needs(_checked(model, raw), STAGING_SOURCES[model], raw, accepted_db).select("row", "reason", *keys)
+    sound, aside = rows.where("reason IS NULL"), rows.where("reason IS NOT NULL").select("row", "reason")
     if keys:
-        # Stored, since row numbers must be the same each time that they are read.
-        rows = rows.select("row", "reason", *keys).withColumn("number", F.monotonically_increasing_id()).checkpoint()
-        first = (rows.where("reason IS NULL").groupBy(*keys).agg(F.min("number").alias("number"))
-                 .select("number", F.lit(True).alias("is_first")))
-        repeated = F.when(F.col("is_first").isNull(), F.lit("repeated " + ", ".join(keys)))
-        rows = rows.join(first, "number", "left").withColumn("reason", F.coalesce("reason", repeated))
-    return (rows.where("reason IS NULL").select("row.*"),
-            rows.where("reason IS NOT NULL").select("row.*", "reason"))
+        shared = few_or_many(stage(model, raw).groupBy(*keys).count().where("count > 1").select(*keys))
+        if not shared.isEmpty():
+            # Stored, since row numbers must be the same each time that they are read.
+            rivals = (sound.join(shared, keys, "left_semi")
+                      .withColumn("number", F.monotonically_increasing_id()).checkpoint())
+            first = few_or_many(rivals.groupBy(*keys).agg(F.min("number").alias("number")).select("number"))
+            sound = (sound.join(shared, keys, "left_anti").select("row")
+                     .unionByName(rivals.join(first, "number", "left_semi").select("row")))
+            aside = aside.unionByName(rivals.join(first, "number", "left_anti")
+                                      .select("row", F.lit("repeated " + ", ".join(keys)).alias("reason")))
+    return sound.select("row.*"), aside.select("row.*", "reason")
 
 
 def quarantine_refresh(spark: SparkSession, raw_db: str = RAW_DB, accepted_db: str = ACCEPTED_DB,
@@ -106,7 +116,7 @@ def quarantine_refresh(spark: SparkSession, raw_db: str = RAW_DB, accepted_db: s
     ensure_checkpoint_dir(spark)
     report = []
     for model, table in sorted(STAGING_SOURCES.items(), key=lambda x: len(_NEEDS.get(x[1], ()))):
-        kept, aside = split_rows(spark, model, spark.table(qualified(raw_db, table)), accepted_db)
+        kept, aside = split_rows(model, spark.table(qualified(raw_db, table)), accepted_db)
         publish_table(kept, table, accepted_db)
         publish_table(aside, table, quarantine_db)
         report.append((table, *[spark.table(qualified(db, table)).count() for db in (accepted_db, quarantine_db)]))
