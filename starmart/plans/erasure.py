@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.session import ensure_checkpoint_dir
+from starmart.operators.keys import few_or_many
 from starmart.sources.publish import publish_table, qualified
 
 # Each table with the key by which its rows are found, in the order in which they go.
@@ -38,13 +38,12 @@ def erase_persons(spark: SparkSession, persons: DataFrame, database: str) -> Dat
     stay.  A table without rows to erase is not written.  Tables switch to new
     folders; the former ones still hold the erased rows until the storage's retention removes them.
     """
-    ensure_checkpoint_dir(spark)
     # Stored, since the tables that they come from change on the way.
-    customers = (spark.table(qualified(database, "customers"))
-                 .join(persons.select("customer_unique_id"), "customer_unique_id", "left_semi")
-                 .select("customer_id").distinct().checkpoint())
-    orders = (spark.table(qualified(database, "shop_orders")).join(customers, "customer_id", "left_semi")
-              .select("order_id").distinct().checkpoint())
+    customers = few_or_many(spark.table(qualified(database, "customers"))
+                            .join(persons.select("customer_unique_id"), "customer_unique_id", "left_semi")
+                            .select("customer_id").distinct())
+    orders = few_or_many(spark.table(qualified(database, "shop_orders")).join(customers, "customer_id", "left_semi")
+                         .select("order_id").distinct())
     report = [_remove(spark, database, table, key, orders if key == "order_id" else customers)
               for table, key in _STEPS]
     return spark.createDataFrame(report, REPORT)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from starmart.operators import keys
+from starmart.plans import erasure
 from starmart.plans.quarantine import split_rows
 from starmart.session import unique_name
 from starmart.sources.publish import publish_table
@@ -44,3 +45,21 @@ def test_rows_are_split_without_shuffling_them(spark, only_hinted_broadcasts):
     assert sorted(r.order_id for r in kept.collect()) == ["o1", "o2"]
     assert sorted((r.order_id, r.reason) for r in aside.collect()) == [
         ("o2", "repeated order_id"), ("o3", "no customer_id in customers")]
+
+
+def test_tables_are_not_shuffled_to_erase_rows(spark, monkeypatch, only_hinted_broadcasts):
+    database, shuffled = unique_name("raw_"), {}
+    rows = {"customers": [("c1", "p1"), ("c2", "p2")], "shop_orders": [("o1", "c1"), ("o2", "c2")]}
+    columns = {"customers": ["customer_id", "customer_unique_id"], "shop_orders": ["order_id", "customer_id"]}
+    for table in ("customers", "shop_orders", "order_items", "order_payments", "order_reviews"):
+        data = spark.createDataFrame(rows.get(table, [("o1", 1), ("o2", 1)]), columns.get(table, ["order_id", "n"]))
+        publish_table(data, table, database)
+
+    def watched(df, table, db):
+        shuffled[table] = _shuffles(df)
+        return publish_table(df, table, db)
+
+    monkeypatch.setattr(erasure, "publish_table", watched)
+    report = erasure.erase_persons(spark, spark.createDataFrame([("p1",)], ["customer_unique_id"]), database)
+    assert [(r.n_erased, r.n_kept) for r in report.collect()] == [(1, 1)] * 5
+    assert shuffled == dict.fromkeys(shuffled, False) and len(shuffled) == 5
