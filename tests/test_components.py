@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import functions as F
 from raw_tables import data_dir
 
 from starmart import jobs
+from starmart.operators import components
 from starmart.operators.components import connected_components, with_component_sizes
 
 
@@ -60,3 +63,23 @@ def test_random_graph_with_a_hot_node(spark):
     got = {r.node: (r.component, r.size)
            for r in with_component_sizes(connected_components(edges)).collect()}
     assert got == _union_find(pairs)
+
+
+@pytest.mark.parametrize("many", [0, 3, 50])
+def test_nodes_with_many_neighbours_are_joined_alike(spark, monkeypatch, many):
+    monkeypatch.setattr(components, "MANY_ROWS", many)
+    test_random_graph_with_a_hot_node(spark)
+
+
+def test_large_component_stays_in_many_tasks(spark):
+    rows = 2 * components.MANY_ROWS
+    labels = spark.range(rows, numPartitions=8).selectExpr("id AS node", "0L AS component")
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, -1)  # as for tables too large to be sent to every task
+    try:
+        tasks = with_component_sizes(labels).groupBy(F.spark_partition_id(), "size").count().collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert {r["size"] for r in tasks} == {rows}
+    assert sorted(r["count"] for r in tasks) == [rows // 8] * 8
